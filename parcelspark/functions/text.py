@@ -51,5 +51,5 @@ def to_date(c: Column) -> Column:
     """Text beginning with a real yyyy-MM-dd date as a date; the time of day is dropped."""
     return F.when(
         F.coalesce(c.rlike(DATE_TEXT), F.lit(False)),
-        F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy-MM-dd")),
+        F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"),
     )
