@@ -102,3 +102,45 @@ def zone_glossary_decode(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.min("zone_type").alias("type_label"))
     )
     return zones.join(glossary, "zone_type_code", "left").select("sk", "zone_name", "zone_type_code", "type_label")
+
+
+# Reference SQL (DuckDB) of the NULL counts of required columns.
+REQUIRED_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}.{c}' AS rule, count(*) FILTER (WHERE {c} IS NULL) AS n_rows FROM {t}" for t, c in REQUIRED
+)
+
+# Reference SQL (DuckDB) of duplicated key values per primary and unique key.
+DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}:{'+'.join(cols)}' AS rule, concat_ws('|', {', '.join(f'CAST({c} AS VARCHAR)' for c in cols)}) AS key_value, "
+    f"count(*) AS n_rows FROM {t} WHERE {' AND '.join(f'{c} IS NOT NULL' for c in cols)} "
+    f"GROUP BY {', '.join(cols)} HAVING count(*) > 1"
+    for t, cols in UNIQUE_KEYS
+)
+
+
+def _sql_list(values: list[str]) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+# Reference SQL (DuckDB) of value-list and width violations.
+DOMAIN_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT '{t}.{c}:domain' AS rule, sk, {c} AS value FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN ({_sql_list(v)})"
+        for t, c, v in DOMAINS
+    ]
+    + [f"SELECT '{t}.{c}:width' AS rule, sk, {c} AS value FROM {t} WHERE length(rtrim({c})) > {w}" for t, c, w in WIDTHS]
+)
+
+# Reference SQL (DuckDB) of the schema version in force.
+ACTIVE_VERSION_SQL = """
+SELECT id, version, version_date FROM schema_versions WHERE status = 1
+ORDER BY version_date DESC, id DESC LIMIT 1
+"""
+
+# Reference SQL (DuckDB) of zone labels from the code list.
+ZONE_LABELS_SQL = """
+SELECT z.sk, z.zone_name, z.zone_type_code, g.type_label
+FROM zone_catalog z
+LEFT JOIN (SELECT zone_type_code, min(zone_type) AS type_label FROM zone_types GROUP BY zone_type_code) g
+  ON z.zone_type_code = g.zone_type_code
+"""

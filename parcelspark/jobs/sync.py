@@ -182,3 +182,13 @@ def link_backfill_cadastre_id(spark: SparkSession, root: str) -> DataFrame:
     """Links whose NULL cadastre id a current parcel with the same ref fills in."""
     inp = Inputs(spark, root)
     return M.backfilled_rows(inp.links, inp.parcels)
+
+
+# Reference SQL (DuckDB) of the cadastre ids a backfill fills in (largest id when refs repeat).
+BACKFILLED_IDS_SQL = """
+SELECT l.sk, l.parcel_ref, p.cadastre_id
+FROM permit_links l
+JOIN (SELECT parcel_ref, max(cadastre_id) AS cadastre_id FROM parcels
+      WHERE cadastre_id IS NOT NULL GROUP BY parcel_ref) p ON p.parcel_ref = l.parcel_ref
+WHERE l.cadastre_id IS NULL
+"""

@@ -114,7 +114,8 @@ def backfilled_rows(links: DataFrame, parcels: DataFrame) -> DataFrame:
         .groupBy("parcel_ref")
         .agg(F.max("cadastre_id").alias("cadastre_id"))
     )
-    return links.where(F.col("cadastre_id").isNull()).select("sk", "parcel_ref").join(lookup, "parcel_ref")
+    missing = links.where(F.col("cadastre_id").isNull()).select("sk", "parcel_ref")
+    return missing.join(lookup, "parcel_ref").select("sk", "parcel_ref", "cadastre_id")
 
 
 def rebuild_links(links: DataFrame, permits_after: DataFrame, dirty_ids: DataFrame, base_sk: int) -> DataFrame:
