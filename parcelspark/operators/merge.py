@@ -118,11 +118,19 @@ def backfilled_rows(links: DataFrame, parcels: DataFrame) -> DataFrame:
     return missing.join(lookup, "parcel_ref").select("sk", "parcel_ref", "cadastre_id")
 
 
+def unique_keys(df: DataFrame, base: int) -> DataFrame:
+    """Adds ``sk`` above ``base``, unique but not dense, with no extra job or shuffle."""
+    return df.withColumn("sk", F.lit(base + 1) + F.monotonically_increasing_id())
+
+
 def rebuild_links(links: DataFrame, permits_after: DataFrame, dirty_ids: DataFrame, base_sk: int) -> DataFrame:
-    """Links of dirty permits replaced by one link per distinct ref of their list; others kept."""
+    """Links of dirty permits replaced by one link per distinct ref of their list; others kept.
+
+    Rebuilt links get new keys above every stored key; surviving links keep theirs.
+    """
     kept = links.join(dirty_ids, "permit_id", "left_anti")
     fresh = explode_parcel_list(permits_after.join(dirty_ids, "permit_id", "left_semi"))
-    fresh = assign_keys(fresh, ["permit_id", "parcel_ref"], base_sk).select(
+    fresh = unique_keys(fresh, base_sk).select(
         "sk", "permit_id", "permit_name", "parcel_ref", F.lit(None).cast("string").alias("cadastre_id")
     )
     return kept.select("sk", "permit_id", "permit_name", "parcel_ref", "cadastre_id").unionByName(fresh)

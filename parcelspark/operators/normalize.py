@@ -40,6 +40,19 @@ def _fails(field: str) -> Column:
     return ~T.is_blank(c) & T.to_date(c).isNull()
 
 
+_CACHE: dict = {}
+
+
+def _once(name: str, build):
+    """Column expressions are plain descriptions; build each once per Spark context and reuse it."""
+    from pyspark import SparkContext
+
+    key = (name, id(SparkContext._active_spark_context))
+    if key not in _CACHE:
+        _CACHE[key] = build()
+    return _CACHE[key]
+
+
 def first_failing_field() -> Column:
     """Name of the first field breaking a rule, or NULL for a usable record."""
     expr = F.lit(None).cast("string")
@@ -83,15 +96,14 @@ def classify(records: DataFrame) -> DataFrame:
     ``records`` must carry scan_id, seq and the 24 feed keys; ``requested_at`` is kept if present.
     """
     extra = [c for c in ("requested_at",) if c in records.columns]
+    cols = _once("classify", lambda: _classify_columns())
+    return records.select("scan_id", "seq", *extra, *cols)
+
+
+def _classify_columns() -> list[Column]:
     reason = first_failing_field()
-    return records.select(
-        "scan_id", "seq", *extra,
-        reason.alias("reject_field"),
-        F.when(reason.isNotNull(), F.coalesce(*[F.when(reason == f, F.col(f)) for f in CHECK_ORDER])).alias(
-            "reject_value"
-        ),
-        *typed_columns(),
-    )
+    value = F.when(reason.isNotNull(), F.coalesce(*[F.when(reason == f, F.col(f)) for f in CHECK_ORDER]))
+    return [reason.alias("reject_field"), value.alias("reject_value"), *typed_columns()]
 
 
 def accepted(classified: DataFrame) -> DataFrame:
