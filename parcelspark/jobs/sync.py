@@ -150,13 +150,17 @@ def catch_up(spark: SparkSession, root: str, store: S.RunStore | None = None) ->
     scans = order.orderBy("first_requested_at", "scan_id").collect()
     snap = S.current_snapshot(spark, store, inp.permits, inp.links, inp.archive)
     done = snap.manifest.get("order") if snap.manifest else None
+    todo = []
     for row in scans:
         key = [row["first_requested_at"].isoformat(), int(row["scan_id"])]
-        if done is not None and key <= done:
-            continue
-        if not row["complete"]:
-            continue
-        snap = S.sync_scan(spark, store, inp.pages, row["scan_id"], snap, inp.parcels, inp.archive, order_key=key)
+        if row["complete"] and (done is None or key > done):
+            todo.append((row["scan_id"], key))
+    if todo:
+        FI.stage_scans(spark, inp.pages.where(F.col("scan_id").isin([s for s, _ in todo])), store.feed)
+    for scan_id, key in todo:
+        snap = S.sync_scan(
+            spark, store, inp.pages, scan_id, snap, inp.parcels, inp.archive, order_key=key, staged_already=True
+        )
     return store
 
 

@@ -8,6 +8,7 @@ so staging stays as it was.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,21 +66,53 @@ class FeedStore:
 
 def import_scan(spark: SparkSession, pages: DataFrame, scan_id: int, store: FeedStore) -> DataFrame:
     """Replaces staging with the first-wins records of ``scan_id``; returns the staging table."""
-    scan_pages = pages.where(F.col("scan_id") == F.lit(scan_id))
-    status = FP.scan_status(scan_pages).collect()
-    if not status or not status[0]["complete"]:
-        raise BrokenScanError(f"scan {scan_id} has a page with no good fetch")
-    classified = classified_records(scan_pages)
-    work = os.path.join(store.root, "_classified", f"scan={scan_id}")
-    classified.write.mode("overwrite").parquet(work)
-    classified = spark.read.parquet(work)
-    (
-        N.rejected(classified)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("scan_id")
-        .parquet(store.quarantine)
-    )
-    kept = first_wins_records(N.accepted(classified))
-    kept.select("seq", *PERMIT_FIELDS).write.mode("overwrite").parquet(store.staging)
+    stage_scans(spark, pages.where(F.col("scan_id") == F.lit(scan_id)), store, require=[scan_id])
+    return publish_staging(spark, store, scan_id)
+
+
+def stage_scans(spark: SparkSession, pages: DataFrame, store: FeedStore, require: list[int] | None = None) -> list[int]:
+    """Decodes, normalises and deduplicates every complete scan of ``pages`` in one pass.
+
+    Writes, partitioned by scan_id: the typed records with their reject reason, the quarantine and
+    the first-wins records. Scans in ``require`` must be complete, else nothing is written. Returns
+    the complete scan ids.
+    """
+    plan_path = os.path.join(store.root, "_plan", uuid.uuid4().hex)
+    FP.page_plan(pages).write.parquet(plan_path)
+    plan = spark.read.parquet(plan_path)
+    complete = sorted(r["scan_id"] for r in plan.where("complete").select("scan_id").distinct().collect())
+    missing = [s for s in (require or []) if s not in complete]
+    if missing:
+        raise BrokenScanError(f"scans {missing} have a page with no good fetch")
+    if not complete:
+        return []
+    done = pages.where(F.col("scan_id").isin(complete))
+    classified = N.classify(FP.decode_pages(done, plan.where("complete")))
+    _write_by_scan(classified, os.path.join(store.root, "_classified"))
+    classified = spark.read.parquet(os.path.join(store.root, "_classified")).where(F.col("scan_id").isin(complete))
+    _write_by_scan(N.rejected(classified), store.quarantine)
+    kept = first_wins_records(N.accepted(classified)).select("scan_id", "seq", *PERMIT_FIELDS)
+    _write_by_scan(kept, os.path.join(store.root, "_staged"))
+    return complete
+
+
+def _write_by_scan(df: DataFrame, path: str) -> None:
+    """Replaces the scan_id partitions present in ``df``; other scans' partitions stay."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("scan_id").parquet(path)
+
+
+def staged_records(spark: SparkSession, store: FeedStore, scan_id: int) -> DataFrame:
+    """The first-wins records of one staged scan (scan_id dropped)."""
+    return spark.read.parquet(os.path.join(store.root, "_staged")).where(F.col("scan_id") == scan_id).drop("scan_id")
+
+
+def fed_counts(spark: SparkSession, store: FeedStore, scan_id: int) -> dict:
+    """Records decoded and rejected for one staged scan."""
+    c = spark.read.parquet(os.path.join(store.root, "_classified")).where(F.col("scan_id") == scan_id)
+    return c.agg(F.count(F.lit(1)).alias("fetched"), F.count("reject_field").alias("rejected")).collect()[0].asDict()
+
+
+def publish_staging(spark: SparkSession, store: FeedStore, scan_id: int) -> DataFrame:
+    """Replaces the staging table as a whole with the staged records of ``scan_id``."""
+    staged_records(spark, store, scan_id).select("seq", *PERMIT_FIELDS).write.mode("overwrite").parquet(store.staging)
     return spark.read.parquet(store.staging)

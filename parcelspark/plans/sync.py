@@ -117,9 +117,17 @@ def sync_scan(
     strict: bool = False,
     order_key: list | None = None,
     after_write: Callable[[str], None] | None = None,
+    staged_already: bool = False,
 ) -> Snapshot:
-    """Applies ``scan_id`` to ``base`` and publishes the result as a new complete run."""
-    staged = FI.import_scan(spark, pages, scan_id, store.feed)
+    """Applies ``scan_id`` to ``base`` and publishes the result as a new complete run.
+
+    With ``staged_already`` the scan was staged by ``feed_import.stage_scans`` (as catch-up and the
+    stream do for many scans at once) and only the staging table is replaced here.
+    """
+    if staged_already:
+        staged = FI.publish_staging(spark, store.feed, scan_id)
+    else:
+        staged = FI.import_scan(spark, pages, scan_id, store.feed)
     n = store.next_run(spark)
     d = store.run_dir(n)
     work = os.path.join(d, "_work")
@@ -128,10 +136,7 @@ def sync_scan(
     matched.write.mode("overwrite").parquet(os.path.join(work, "matched"))
     matched = spark.read.parquet(os.path.join(work, "matched"))
 
-    classified = spark.read.parquet(os.path.join(store.feed.root, "_classified", f"scan={scan_id}"))
-    fed = classified.agg(
-        F.count(F.lit(1)).alias("fetched"), F.count("reject_field").alias("rejected")
-    ).collect()[0].asDict()
+    fed = FI.fed_counts(spark, store.feed, scan_id)
     figures = matched.agg(
         F.count(F.lit(1)).alias("staged"),
         F.count(F.when(F.col("action") == M.UPDATE, 1)).alias("updated"),
@@ -147,7 +152,11 @@ def sync_scan(
 
     dirty = M.dirty_set(matched)
     dirty_ids = dirty.select("permit_id").distinct()
-    permits_after, _ = M.upsert_permits(base.permits, matched, _max(base.permits, "sk"))
+    max_sk = base.manifest.get("max_permit_sk") if base.manifest else None
+    max_sk = _max(base.permits, "sk") if max_sk is None else max_sk
+    max_link_sk = base.manifest.get("max_link_sk") if base.manifest else None
+    max_link_sk = _max(base.links, "sk") if max_link_sk is None else max_link_sk
+    permits_after, _ = M.upsert_permits(base.permits, matched, max_sk)
     permits_after.write.mode("overwrite").parquet(os.path.join(d, "permits"))
     if after_write:
         after_write("permits")
@@ -155,7 +164,7 @@ def sync_scan(
 
     has_dirty = (figures["new"] + figures["changed"]) > 0
     if has_dirty:
-        links_after = M.rebuild_links(base.links, permits_after, dirty_ids, _max(base.links, "sk"))
+        links_after = M.rebuild_links(base.links, permits_after, dirty_ids, max_link_sk)
         links_after = M.backfill_cadastre_ids(links_after, parcels)
         rebuilt = FPR.build_footprints(permits_after.join(dirty_ids, "permit_id", "left_semi"), archive)
         footprints_after = M.replace_rows(base.footprints, rebuilt, dirty_ids, "permit_id")
@@ -176,6 +185,12 @@ def sync_scan(
         "scan_id bigint, " + ", ".join(f"{k} bigint" for k in COUNT_COLUMNS),
     )
     counts.write.mode("overwrite").parquet(os.path.join(d, "counts"))
-    manifest = {"run": n, "scan_id": int(scan_id), "order": order_key, **{k: int(v) for k, v in figures.items()}}
+    links_written = spark.read.parquet(os.path.join(d, "links"))
+    new_link_max = links_written.agg(F.max("sk")).collect()[0][0] if has_dirty else max_link_sk
+    manifest = {
+        "run": n, "scan_id": int(scan_id), "order": order_key,
+        "max_permit_sk": int(max_sk + figures["new"]), "max_link_sk": int(new_link_max or 0),
+        **{k: int(v) for k, v in figures.items()},
+    }
     fs.write_text(spark, os.path.join(d, MARKER), json.dumps(manifest, default=str))
     return store.latest(spark)

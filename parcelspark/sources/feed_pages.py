@@ -95,13 +95,16 @@ def scan_status(pages: DataFrame) -> DataFrame:
     )
 
 
-def decode_pages(pages: DataFrame) -> DataFrame:
+def decode_pages(pages: DataFrame, plan: DataFrame | None = None) -> DataFrame:
     """One row per record of the read pages: scan_id, seq, requested_at and the 24 feed keys.
 
     ``seq = page_no * page_limit + position``. Strings are kept verbatim, numbers as their JSON text,
-    JSON null and absent keys as NULL; unknown keys are dropped.
+    JSON null and absent keys as NULL; unknown keys are dropped. ``plan`` is a precomputed
+    ``page_plan`` of the same pages.
     """
-    plan = page_plan(pages).select("fetch_id", "scan_id", "page_no", "page_limit", "requested_at")
+    plan = (plan if plan is not None else page_plan(pages)).select(
+        "fetch_id", "scan_id", "page_no", "page_limit", "requested_at"
+    )
     bodies = pages.select("fetch_id", "body")
     parsed = plan.join(bodies, "fetch_id").select(
         "scan_id", "page_no", "page_limit", "requested_at",
