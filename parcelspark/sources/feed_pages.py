@@ -15,6 +15,18 @@ from pyspark.sql.types import ArrayType
 from parcelspark.schemas import FEED_KEYS, FEED_RECORD
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Landed pages spread over the cluster's cores before JSON work.
+
+    A few large page files read as few splits (a row group is never split), which would parse every
+    body in one task; fewer input splits than cores are spread round-robin first.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def good_fetches(pages: DataFrame) -> DataFrame:
     """Fetches with status 200, a JSON content type and a body that is a JSON array.
 
@@ -22,7 +34,7 @@ def good_fetches(pages: DataFrame) -> DataFrame:
     """
     n = F.json_array_length(F.col("body"))
     return (
-        pages.where(
+        spread(pages).where(
             (F.col("http_status") == 200)
             & F.lower(F.col("content_type")).startswith("application/json")
         )
@@ -59,22 +71,18 @@ def page_plan(pages: DataFrame) -> DataFrame:
     before the gap are read.
     """
     chosen = chosen_pages(pages).where(F.col("page_no") >= 0)
-    w = Window.partitionBy("scan_id").orderBy("page_no")
-    ranked = chosen.withColumn("_pos", F.row_number().over(w) - 1)
-    bounds = ranked.groupBy("scan_id").agg(
-        F.coalesce(F.min(F.when(F.col("page_no") != F.col("_pos"), F.col("_pos"))), F.count(F.lit(1))).alias("_gap"),
-        F.min(F.when(F.col("n_records") < F.col("page_limit"), F.col("page_no"))).alias("_stop"),
-    )
-    complete = F.col("_stop").isNotNull() & (F.col("_stop") < F.col("_gap"))
-    bounds = bounds.select(
-        "scan_id",
-        F.coalesce(complete, F.lit(False)).alias("complete"),
-        F.when(complete, F.col("_stop")).otherwise(F.col("_gap") - 1).alias("_last"),
-    )
+    in_order = Window.partitionBy("scan_id").orderBy("page_no")
+    whole = Window.partitionBy("scan_id")
+    ranked = chosen.withColumn("_pos", F.row_number().over(in_order) - 1)
+    gap = F.coalesce(F.min(F.when(F.col("page_no") != F.col("_pos"), F.col("_pos"))).over(whole), F.count(F.lit(1)).over(whole))
+    stop = F.min(F.when(F.col("n_records") < F.col("page_limit"), F.col("page_no"))).over(whole)
+    bounded = ranked.withColumn("_gap", gap).withColumn("_stop", stop)
+    complete = F.coalesce(F.col("_stop").isNotNull() & (F.col("_stop") < F.col("_gap")), F.lit(False))
+    last = F.when(complete, F.col("_stop")).otherwise(F.col("_gap") - 1)
     return (
-        chosen.join(bounds, "scan_id")
-        .where(F.col("page_no") <= F.col("_last"))
-        .drop("_last")
+        bounded.withColumn("complete", complete)
+        .where(F.col("page_no") <= last)
+        .drop("_pos", "_gap", "_stop")
     )
 
 
@@ -105,7 +113,7 @@ def decode_pages(pages: DataFrame, plan: DataFrame | None = None) -> DataFrame:
     plan = (plan if plan is not None else page_plan(pages)).select(
         "fetch_id", "scan_id", "page_no", "page_limit", "requested_at"
     )
-    bodies = pages.select("fetch_id", "body")
+    bodies = spread(pages.select("fetch_id", "body"))
     parsed = plan.join(bodies, "fetch_id").select(
         "scan_id", "page_no", "page_limit", "requested_at",
         F.posexplode(F.from_json(F.col("body"), ArrayType(FEED_RECORD))).alias("pos", "rec"),
