@@ -37,6 +37,11 @@ def shape(geom: Column) -> Column:
     return F.call_function("ps_shape", geom)
 
 
+def extent(geom: Column) -> Column:
+    """Larger side of the bounding box (no validity test); NULL for NULL or empty input."""
+    return F.call_function("ps_extent", geom)
+
+
 def is_valid(geom: Column) -> Column:
     """OGC validity; NULL for NULL input, false for undecodable bytes."""
     return F.call_function("ps_is_valid", geom)

@@ -57,17 +57,17 @@ def invalid_rows(side: Side, name: str) -> DataFrame:
     )
 
 
-def choose_cell_size(a: DataFrame, b: DataFrame) -> float:
+def choose_cell_size(a: DataFrame, b: DataFrame, geom_a: str = "geom", geom_b: str = "geom") -> float:
     """Cell edge: the larger of the two sides' median box extents.
 
     Small shapes then fall in one or a few cells and large ones span few cells, so a cell holds
-    many small shapes against few large ones and candidate pairs stay close to true pairs.
+    many small shapes against few large ones and candidate pairs stay close to true pairs. The
+    extents are read without validity tests; both medians come from one pass over each side.
     """
-    def median_extent(df: DataFrame, p: str) -> float | None:
-        ext = F.greatest(F.col(f"xmax_{p}") - F.col(f"xmin_{p}"), F.col(f"ymax_{p}") - F.col(f"ymin_{p}"))
-        return df.where(F.col(f"valid_{p}")).agg(F.percentile_approx(ext, 0.5, 1000)).collect()[0][0]
+    def median_extent(df: DataFrame, geom: str) -> float | None:
+        return df.agg(F.percentile_approx(G.extent(F.col(geom)), 0.5, 1000)).collect()[0][0]
 
-    sizes = [v for v in (median_extent(a, "a"), median_extent(b, "b")) if v]
+    sizes = [v for v in (median_extent(a, geom_a), median_extent(b, geom_b)) if v]
     return max(sizes + [1.0])
 
 
@@ -101,10 +101,11 @@ def spatial_pairs(a: Side, b: Side, cell: float | None = None) -> DataFrame:
     """(pk_a, pk_b, geom_a, geom_b) for box-meeting pairs of valid shapes, geometries joined back."""
     G.use(a.df.sparkSession)
     sa, sb = shapes(a, "a"), shapes(b, "b")
-    cell = cell or choose_cell_size(sa, sb)
+    cell = cell or choose_cell_size(a.df, b.df, a.geom, b.geom)
     pairs = candidate_pairs(sa, sb, cell)
-    ga = sa.where(F.col("valid_a")).select("pk_a", "geom_a")
-    gb = sb.where(F.col("valid_b")).select("pk_b", "geom_b")
+    # Only valid shapes reach the cells, so the geometry is joined back without another test.
+    ga = a.df.select(F.col(a.key).alias("pk_a"), F.col(a.geom).alias("geom_a"))
+    gb = b.df.select(F.col(b.key).alias("pk_b"), F.col(b.geom).alias("geom_b"))
     return pairs.join(ga, "pk_a").join(gb, "pk_b")
 
 
