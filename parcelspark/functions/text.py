@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 # the four information separators U+001C to U+001F.
 EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-# A date is a yyyy-MM-dd prefix followed by nothing, a 'T' or a space (a time of day that is dropped).
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$"
+# Digits with an optional sign and nothing else (\z: not even a final line break).
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+# A date starts with yyyy-MM-dd, followed by nothing, a 'T' or a space (a time of day, dropped).
+DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def is_blank(c: Column) -> Column:
@@ -49,7 +50,5 @@ def to_int(c: Column) -> Column:
 
 def to_date(c: Column) -> Column:
     """Text beginning with a real yyyy-MM-dd date as a date; the time of day is dropped."""
-    return F.when(
-        F.coalesce(c.rlike(DATE_TEXT), F.lit(False)),
-        F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"),
-    )
+    shaped = c.rlike(DATE_PREFIX) & ((F.length(c) == 10) | F.substring(c, 11, 1).isin("T", " "))
+    return F.when(F.coalesce(shaped, F.lit(False)), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))

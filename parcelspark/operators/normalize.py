@@ -47,7 +47,8 @@ def _once(name: str, build):
     """Column expressions are plain descriptions; build each once per Spark context and reuse it."""
     from pyspark import SparkContext
 
-    key = (name, id(SparkContext._active_spark_context))
+    sc = SparkContext._active_spark_context
+    key = (name, id(sc), sc.applicationId if sc is not None else None)
     if key not in _CACHE:
         _CACHE[key] = build()
     return _CACHE[key]

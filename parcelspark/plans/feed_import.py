@@ -107,9 +107,13 @@ def staged_records(spark: SparkSession, store: FeedStore, scan_id: int) -> DataF
 
 
 def fed_counts(spark: SparkSession, store: FeedStore, scan_id: int) -> dict:
-    """Records decoded and rejected for one staged scan."""
+    """Records decoded and rejected for one staged scan, and the greatest usable modified_on."""
     c = spark.read.parquet(os.path.join(store.root, "_classified")).where(F.col("scan_id") == scan_id)
-    return c.agg(F.count(F.lit(1)).alias("fetched"), F.count("reject_field").alias("rejected")).collect()[0].asDict()
+    return c.agg(
+        F.count(F.lit(1)).alias("fetched"),
+        F.count("reject_field").alias("rejected"),
+        F.max(F.when(F.col("reject_field").isNull(), F.col("modified_on"))).alias("scan_max"),
+    ).collect()[0].asDict()
 
 
 def publish_staging(spark: SparkSession, store: FeedStore, scan_id: int) -> DataFrame:

@@ -5,6 +5,9 @@ that snapshot, and writes permits, links and footprints into a new run folder. T
 complete last, with a manifest holding the run figures, so a reader never sees a half-written run
 and a run stopped part-way is simply redone under a new number.
 
+The manifest also carries the modification-date cursor an incremental reader sends next (the
+greatest modified_on applied so far), so a restart resumes the feed from the last complete run.
+
 Steps: replace staging with the scan (rejects to the quarantine) -> match staged rows to stored
 permits by name -> conflicts (strict mode fails here, before any run write) -> dirty set -> upsert
 permits with dense new keys -> rebuild links of the dirty set and backfill cadastre ids -> rebuild
@@ -137,6 +140,9 @@ def sync_scan(
     matched = spark.read.parquet(os.path.join(work, "matched"))
 
     fed = FI.fed_counts(spark, store.feed, scan_id)
+    scan_max = fed.pop("scan_max")
+    previous = base.manifest.get("cursor") if base.manifest else None
+    cursor = max([d for d in (previous, scan_max.isoformat() if scan_max else None) if d], default=None)
     figures = matched.agg(
         F.count(F.lit(1)).alias("staged"),
         F.count(F.when(F.col("action") == M.UPDATE, 1)).alias("updated"),
@@ -188,7 +194,7 @@ def sync_scan(
     links_written = spark.read.parquet(os.path.join(d, "links"))
     new_link_max = links_written.agg(F.max("sk")).collect()[0][0] if has_dirty else max_link_sk
     manifest = {
-        "run": n, "scan_id": int(scan_id), "order": order_key,
+        "run": n, "scan_id": int(scan_id), "order": order_key, "cursor": cursor,
         "max_permit_sk": int(max_sk + figures["new"]), "max_link_sk": int(new_link_max or 0),
         **{k: int(v) for k, v in figures.items()},
     }

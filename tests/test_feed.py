@@ -67,3 +67,11 @@ def test_import_replaces_staging_and_refuses_broken_scan(spark, pages, tmp_path)
     assert spark.read.parquet(store.staging).count() == 3
     empty = FI.import_scan(spark, pages, 3, store)
     assert empty.count() == 0
+
+
+def test_trailing_line_break_is_malformed(spark):
+    recs = [record("12\n", "NL-ID"), record(2, "NL-DATE", DateDepot="2024-01-02\n"), record(3, "T-TIME", DateDepot="2024-01-02T\n09:00")]
+    pages = spark.createDataFrame([page(1, 1, 0, 50, recs)], FEED_PAGES)
+    classified = N.classify(FP.decode_pages(pages))
+    assert {r["seq"]: r["field"] for r in N.rejected(classified).collect()} == {0: "IdDossier", 1: "DateDepot"}
+    assert [r["filed_on"] for r in N.accepted(classified).collect()] == [dt.date(2024, 1, 2)]

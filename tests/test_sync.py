@@ -92,3 +92,4 @@ def test_stream_equals_catch_up_and_restarts(spark, root, tmp_path):
     again = streams.run_sync_stream(spark, root, store).latest(spark)
     assert again.run_no == store.latest(spark).run_no
     assert [r["scan_id"] for r in store.run_counts(spark).orderBy("scan_id").collect()] == [1, 2]
+    assert store.latest(spark).manifest["cursor"] == "2024-01-05"
