@@ -91,10 +91,14 @@ def dirty_set_union(spark: SparkSession, root: str, scan_id: int | None = None)
 
 
 def dirty_restrict(spark: SparkSession, root: str, scan_id: int | None = None) -> DataFrame:
-    """Stored permits restricted to the scan's dirty set (a semi-join; ids never reach the driver)."""
+    """Permits after the upsert restricted to the scan's dirty set, the rows whose links and
+    footprints are rebuilt (a semi-join; the ids never reach the driver)."""
     inp = Inputs(spark, root)
-    ids = M.dirty_set(_matched(inp, inp.scan(scan_id))).select("permit_id")
-    return inp.permits.join(ids, "permit_id", "left_semi")
+    matched = _matched(inp, inp.scan(scan_id))
+    ids = M.dirty_set(matched).select("permit_id")
+    base = inp.permits.agg(F.max("sk")).collect()[0][0] or 0
+    after, _ = M.upsert_permits(inp.permits, matched, int(base))
+    return after.join(ids, "permit_id", "left_semi")
 
 
 def invalidate_links(spark: SparkSession, root: str, scan_id: int | None = None) -> DataFrame:
