@@ -100,20 +100,17 @@ def sync_run_counts(spark: SparkSession, root: str, scan_id: int | None = None)
     classified = FI.classified_records(inp.pages.where(F.col("scan_id") == scan_id))
     matched = _matched(inp, scan_id)
     changed = (F.col("action") == M.UPDATE) & ~F.col("parcel_list").eqNullSafe(F.col("stored_list"))
-    figures = matched.groupBy(F.lit(scan_id).cast("bigint").alias("scan_id")).agg(
+    figures = matched.agg(
         F.count(F.lit(1)).alias("staged"),
         F.count(F.when(F.col("action") == M.UPDATE, 1)).alias("updated"),
         F.count(F.when(changed, 1)).alias("changed"),
         F.count(F.when(F.col("action") == M.INSERT, 1)).alias("new"),
         F.count(F.when(F.col("action") == M.CONFLICT, 1)).alias("conflicts"),
-    )
-    fetched = classified.groupBy(F.col("scan_id").cast("bigint").alias("scan_id")).agg(
-        F.count(F.lit(1)).alias("fetched"), F.count("reject_field").alias("rejected")
-    )
-    return fetched.join(figures, "scan_id", "full").select(
-        "scan_id",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in S.COUNT_COLUMNS],
-    )
+    ).collect()[0].asDict()
+    fed = classified.agg(F.count(F.lit(1)).alias("fetched"), F.count("reject_field").alias("rejected")).collect()[0]
+    figures.update(fed.asDict())
+    row = [(int(scan_id), *[int(figures[c]) for c in S.COUNT_COLUMNS])]
+    return spark.createDataFrame(row, "scan_id bigint, " + ", ".join(f"{c} bigint" for c in S.COUNT_COLUMNS))
 
 
 def sync_restart_after_failure(spark: SparkSession, root: str, scan_id: int | None = None) -> DataFrame:
