@@ -24,7 +24,7 @@ def polygon_overlay(spark: SparkSession, root: str) -> DataFrame:
     """
     a, b = _side(spark, root, "parcels"), _side(spark, root, "zone_polygons")
     report = SJ.invalid_rows(a, "parcels").unionByName(SJ.invalid_rows(b, "zone_polygons"))
-    report.write.mode("overwrite").parquet(scratch_path(spark, "overlay-invalid-rows"))
+    report.write.parquet(scratch_path(spark, "overlay-invalid-rows"))
     return SJ.overlay(a, b)
 
 

@@ -153,10 +153,10 @@ def catch_up(spark: SparkSession, root: str, store: S.RunStore | None = None) ->
         if row["complete"] and (done is None or key > done):
             todo.append((row["scan_id"], key))
     if todo:
-        FI.stage_scans(spark, inp.pages.where(F.col("scan_id").isin([s for s, _ in todo])), store.feed)
+        batch = FI.stage_scans(spark, inp.pages.where(F.col("scan_id").isin([s for s, _ in todo])), store.feed)
     for scan_id, key in todo:
         snap = S.sync_scan(
-            spark, store, inp.pages, scan_id, snap, inp.parcels, inp.archive, order_key=key, staged_already=True
+            spark, store, inp.pages, scan_id, snap, inp.parcels, inp.archive, order_key=key, staged_batch=batch
         )
     return store
 
@@ -174,8 +174,8 @@ def cadastre_refresh(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     out = scratch_path(spark, "cadastre-refresh")
     links = M.backfill_cadastre_ids(inp.links, inp.parcels)
-    links.write.mode("overwrite").parquet(f"{out}/links")
-    FPR.build_footprints(inp.permits, inp.archive).write.mode("overwrite").parquet(f"{out}/footprints")
+    links.write.parquet(f"{out}/links")
+    FPR.build_footprints(inp.permits, inp.archive).write.parquet(f"{out}/footprints")
     return spark.read.parquet(f"{out}/links")
 
 

@@ -37,7 +37,7 @@ def write_clustered(df: DataFrame, path: str, cell: float = 256.0, files: int |
     cy = F.floor(F.col("ymin") / F.lit(cell)).cast("bigint")
     keyed = boxed.withColumn("_z", F.when(F.col("xmin").isNotNull(), zorder(cx, cy)))
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed.repartitionByRange(n, "_z").sortWithinPartitions("_z").drop("_z").write.mode("overwrite").parquet(path)
+    keyed.repartitionByRange(n, "_z").sortWithinPartitions("_z").drop("_z").write.parquet(path)
 
 
 def box_filter(xmin: float, ymin: float, xmax: float, ymax: float) -> Column:

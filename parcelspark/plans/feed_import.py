@@ -7,17 +7,21 @@ so staging stays as it was.
 
 from __future__ import annotations
 
+import json
 import os
+import time
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelspark.operators import normalize as N
 from parcelspark.operators.dedup import first_wins
 from parcelspark.schemas import PERMIT_FIELDS
 from parcelspark.sources import feed_pages as FP
+from parcelspark.sources import fs
 
 
 class BrokenScanError(RuntimeError):
@@ -49,66 +53,88 @@ def default_scan(spark: SparkSession, pages: DataFrame) -> int:
     raise BrokenScanError("no complete scan in the landed pages")
 
 
+def _stamp() -> str:
+    """A folder name that sorts by creation time and never repeats."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 @dataclass
 class FeedStore:
-    """Folder holding the staging table and the quarantine of rejected records."""
+    """Folder holding staged feed batches, the staging table and the quarantine.
+
+    Nothing here is ever overwritten: every import writes a new batch folder (typed records, first-wins
+    records, rejects) and every staging replacement writes a new staging version. Readers take the
+    newest staging version, and the quarantine is the union of all batches' rejects.
+    """
 
     root: str
 
-    @property
-    def staging(self) -> str:
-        return os.path.join(self.root, "staging")
+    def new_batch(self) -> str:
+        return os.path.join(self.root, "batches", _stamp())
 
-    @property
-    def quarantine(self) -> str:
-        return os.path.join(self.root, "quarantine")
+    def new_staging(self) -> str:
+        return os.path.join(self.root, "staging", _stamp())
+
+    def current_staging(self, spark: SparkSession) -> str | None:
+        names = sorted(fs.list_names(spark, os.path.join(self.root, "staging")))
+        done = [n for n in names if fs.exists(spark, os.path.join(self.root, "staging", n, "_SUCCESS"))]
+        return os.path.join(self.root, "staging", done[-1]) if done else None
+
+    def quarantine(self, spark: SparkSession) -> DataFrame:
+        """Rejected records of every import (a scan imported twice appears once)."""
+        rejects = spark.read.schema("scan_id bigint, seq bigint, field string, value string")
+        return rejects.parquet(os.path.join(self.root, "batches", "*", "quarantine")).dropDuplicates(["scan_id", "seq"])
 
 
 def import_scan(spark: SparkSession, pages: DataFrame, scan_id: int, store: FeedStore) -> DataFrame:
     """Replaces staging with the first-wins records of ``scan_id``; returns the staging table."""
-    stage_scans(spark, pages.where(F.col("scan_id") == F.lit(scan_id)), store, require=[scan_id])
-    return publish_staging(spark, store, scan_id)
+    batch = stage_scans(spark, pages.where(F.col("scan_id") == F.lit(scan_id)), store, require=[scan_id])
+    return publish_staging(spark, store, batch, scan_id)
 
 
-def stage_scans(spark: SparkSession, pages: DataFrame, store: FeedStore, require: list[int] | None = None) -> list[int]:
+def stage_scans(spark: SparkSession, pages: DataFrame, store: FeedStore, require: list[int] | None = None) -> str:
     """Decodes, normalises and deduplicates every complete scan of ``pages`` in one pass.
 
-    Writes, partitioned by scan_id: the typed records with their reject reason, the quarantine and
-    the first-wins records. Scans in ``require`` must be complete, else nothing is written. Returns
-    the complete scan ids.
+    Writes a new batch folder holding, partitioned by scan_id, the typed records with their reject
+    reason, the quarantine and the first-wins records, and returns it. Scans in ``require`` must be
+    complete, else nothing but the page plan is written.
     """
-    plan_path = os.path.join(store.root, "_plan", uuid.uuid4().hex)
-    FP.page_plan(pages).write.parquet(plan_path)
-    plan = spark.read.parquet(plan_path)
+    batch = store.new_batch()
+    FP.page_plan(pages).write.parquet(os.path.join(batch, "plan"))
+    plan = spark.read.parquet(os.path.join(batch, "plan"))
     complete = sorted(r["scan_id"] for r in plan.where("complete").select("scan_id").distinct().collect())
     missing = [s for s in (require or []) if s not in complete]
     if missing:
         raise BrokenScanError(f"scans {missing} have a page with no good fetch")
-    if not complete:
-        return []
     done = pages.where(F.col("scan_id").isin(complete))
     classified = N.classify(FP.decode_pages(done, plan.where("complete")))
-    _write_by_scan(classified, os.path.join(store.root, "_classified"))
-    classified = spark.read.parquet(os.path.join(store.root, "_classified")).where(F.col("scan_id").isin(complete))
-    _write_by_scan(N.rejected(classified), store.quarantine)
+    _write(spark, classified, os.path.join(batch, "classified"), by_scan=True)
+    classified = _read(spark, os.path.join(batch, "classified"))
+    _write(spark, N.rejected(classified), os.path.join(batch, "quarantine"))
     kept = first_wins_records(N.accepted(classified)).select("scan_id", "seq", *PERMIT_FIELDS)
-    _write_by_scan(kept, os.path.join(store.root, "_staged"))
-    return complete
+    _write(spark, kept, os.path.join(batch, "staged"), by_scan=True)
+    return batch
+
+
+def _write(spark: SparkSession, df: DataFrame, path: str, by_scan: bool = False) -> None:
+    """Writes ``df`` and its schema beside it, so an empty result reads back with its columns."""
+    (df.write.partitionBy("scan_id") if by_scan else df.write).parquet(path)
+    fs.write_text(spark, path + ".schema.json", df.schema.json())
 
 
-def _write_by_scan(df: DataFrame, path: str) -> None:
-    """Replaces the scan_id partitions present in ``df``; other scans' partitions stay."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("scan_id").parquet(path)
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    schema = StructType.fromJson(json.loads(fs.read_text(spark, path + ".schema.json")))
+    return spark.read.schema(schema).parquet(path)
 
 
-def staged_records(spark: SparkSession, store: FeedStore, scan_id: int) -> DataFrame:
-    """The first-wins records of one staged scan (scan_id dropped)."""
-    return spark.read.parquet(os.path.join(store.root, "_staged")).where(F.col("scan_id") == scan_id).drop("scan_id")
+def staged_records(spark: SparkSession, batch: str, scan_id: int) -> DataFrame:
+    """The first-wins records of one scan of a staged batch (scan_id dropped)."""
+    return _read(spark, os.path.join(batch, "staged")).where(F.col("scan_id") == scan_id).drop("scan_id")
 
 
-def fed_counts(spark: SparkSession, store: FeedStore, scan_id: int) -> dict:
-    """Records decoded and rejected for one staged scan, and the greatest usable modified_on."""
-    c = spark.read.parquet(os.path.join(store.root, "_classified")).where(F.col("scan_id") == scan_id)
+def fed_counts(spark: SparkSession, batch: str, scan_id: int) -> dict:
+    """Records decoded and rejected for one scan of a staged batch, and the greatest usable modified_on."""
+    c = _read(spark, os.path.join(batch, "classified")).where(F.col("scan_id") == scan_id)
     return c.agg(
         F.count(F.lit(1)).alias("fetched"),
         F.count("reject_field").alias("rejected"),
@@ -116,7 +142,8 @@ def fed_counts(spark: SparkSession, store: FeedStore, scan_id: int) -> dict:
     ).collect()[0].asDict()
 
 
-def publish_staging(spark: SparkSession, store: FeedStore, scan_id: int) -> DataFrame:
-    """Replaces the staging table as a whole with the staged records of ``scan_id``."""
-    staged_records(spark, store, scan_id).select("seq", *PERMIT_FIELDS).write.mode("overwrite").parquet(store.staging)
-    return spark.read.parquet(store.staging)
+def publish_staging(spark: SparkSession, store: FeedStore, batch: str, scan_id: int) -> DataFrame:
+    """Makes the staged records of ``scan_id`` the whole staging table (as a new staging version)."""
+    path = store.new_staging()
+    _write(spark, staged_records(spark, batch, scan_id).select("seq", *PERMIT_FIELDS), path)
+    return _read(spark, path)

@@ -120,26 +120,24 @@ def sync_scan(
     strict: bool = False,
     order_key: list | None = None,
     after_write: Callable[[str], None] | None = None,
-    staged_already: bool = False,
+    staged_batch: str | None = None,
 ) -> Snapshot:
     """Applies ``scan_id`` to ``base`` and publishes the result as a new complete run.
 
-    With ``staged_already`` the scan was staged by ``feed_import.stage_scans`` (as catch-up and the
+    With ``staged_batch`` the scan was staged by ``feed_import.stage_scans`` (as catch-up and the
     stream do for many scans at once) and only the staging table is replaced here.
     """
-    if staged_already:
-        staged = FI.publish_staging(spark, store.feed, scan_id)
-    else:
-        staged = FI.import_scan(spark, pages, scan_id, store.feed)
+    batch = staged_batch or FI.stage_scans(spark, pages.where(F.col("scan_id") == scan_id), store.feed, require=[scan_id])
+    staged = FI.publish_staging(spark, store.feed, batch, scan_id)
     n = store.next_run(spark)
     d = store.run_dir(n)
     work = os.path.join(d, "_work")
 
     matched = M.match_staged(base.permits, staged)
-    matched.write.mode("overwrite").parquet(os.path.join(work, "matched"))
+    matched.write.parquet(os.path.join(work, "matched"))
     matched = spark.read.parquet(os.path.join(work, "matched"))
 
-    fed = FI.fed_counts(spark, store.feed, scan_id)
+    fed = FI.fed_counts(spark, batch, scan_id)
     scan_max = fed.pop("scan_max")
     previous = base.manifest.get("cursor") if base.manifest else None
     cursor = max([d for d in (previous, scan_max.isoformat() if scan_max else None) if d], default=None)
@@ -163,7 +161,7 @@ def sync_scan(
     max_link_sk = base.manifest.get("max_link_sk") if base.manifest else None
     max_link_sk = _max(base.links, "sk") if max_link_sk is None else max_link_sk
     permits_after, _ = M.upsert_permits(base.permits, matched, max_sk)
-    permits_after.write.mode("overwrite").parquet(os.path.join(d, "permits"))
+    permits_after.write.parquet(os.path.join(d, "permits"))
     if after_write:
         after_write("permits")
     permits_after = spark.read.parquet(os.path.join(d, "permits"))
@@ -177,20 +175,20 @@ def sync_scan(
     else:
         links_after = base.links
         footprints_after = base.footprints
-    links_after.write.mode("overwrite").parquet(os.path.join(d, "links"))
+    links_after.write.parquet(os.path.join(d, "links"))
     if after_write:
         after_write("links")
-    footprints_after.write.mode("overwrite").parquet(os.path.join(d, "footprints"))
+    footprints_after.write.parquet(os.path.join(d, "footprints"))
     if after_write:
         after_write("footprints")
-    dirty.write.mode("overwrite").parquet(os.path.join(work, "dirty"))
-    M.conflicts(matched).write.mode("overwrite").parquet(os.path.join(work, "conflicts"))
+    dirty.write.parquet(os.path.join(work, "dirty"))
+    M.conflicts(matched).write.parquet(os.path.join(work, "conflicts"))
 
     counts = spark.createDataFrame(
         [(int(scan_id), *[int(figures[k]) for k in COUNT_COLUMNS])],
         "scan_id bigint, " + ", ".join(f"{k} bigint" for k in COUNT_COLUMNS),
     )
-    counts.write.mode("overwrite").parquet(os.path.join(d, "counts"))
+    counts.write.parquet(os.path.join(d, "counts"))
     links_written = spark.read.parquet(os.path.join(d, "links"))
     new_link_max = links_written.agg(F.max("sk")).collect()[0][0] if has_dirty else max_link_sk
     manifest = {

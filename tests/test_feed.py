@@ -64,7 +64,7 @@ def test_import_replaces_staging_and_refuses_broken_scan(spark, pages, tmp_path)
     assert sorted(r["permit_name"] for r in first.collect()) == ["PC-A", "PC-B", "PC-C"]
     with pytest.raises(FI.BrokenScanError):
         FI.import_scan(spark, pages, 2, store)
-    assert spark.read.parquet(store.staging).count() == 3
+    assert spark.read.parquet(store.current_staging(spark)).count() == 3
     empty = FI.import_scan(spark, pages, 3, store)
     assert empty.count() == 0
 
