@@ -57,3 +57,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name below the shared checkpoint folder, unique to this call."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes ``parcelspark`` importable in Python workers (the live feed's data source runs there).
+
+    On a cluster the package is installed on the executors or passed with ``--py-files``; a local
+    session gets a zip of the package, built once below the checkpoint folder and added with
+    ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if spark.conf.get("parcelspark.package.shipped", "false") == "true" or not sc.master.startswith("local"):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(checkpoint_root(spark), f"parcelspark-{uuid.uuid4().hex[:8]}.zip")
+    import zipfile
+
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(target)
+    spark.conf.set("parcelspark.package.shipped", "true")

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from parcelspark.schemas import FEED_PAGES
+from parcelspark.session import ship_package
 from parcelspark.sources import feed_pages as FP
 
 FORMAT = "permitfeed"
@@ -128,6 +129,7 @@ def login(options: dict) -> str:
 def land_scan(spark: SparkSession, options: dict, landing: str, wave: int = 8) -> DataFrame:
     """Fetches one whole scan in waves of ``wave`` parallel pages and appends every attempt to
     ``landing`` (a feed_pages table). Returns the scan's status from the landed pages."""
+    ship_package(spark)
     spark.dataSource.register(PermitFeedSource)
     token = login(options)
     read_opts = {k: v for k, v in options.items() if k not in ("password", "client_id", "login")}
