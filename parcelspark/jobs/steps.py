@@ -145,10 +145,11 @@ def link_attach_geometry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def footprint_completeness(spark: SparkSession, root: str) -> DataFrame:
-    """Declared and found parcels per permit and whether all were found (permits with no ref too)."""
+    """Declared and found parcels per permit and whether all were found. A permit is an (id, name)
+    row, so permits stored without an id stay apart."""
     inp = Inputs(spark, root)
     att = FPR.attach_parcels(explode_parcel_list(inp.permits), inp.archive)
-    return att.groupBy("permit_id").agg(
+    return att.groupBy("permit_id", "permit_name").agg(
         F.count(F.lit(1)).alias("declared_parcels"), F.count("ref_geom").alias("found_parcels")
     ).withColumn("complete", F.col("declared_parcels") == F.col("found_parcels"))
 
@@ -157,9 +158,9 @@ def footprint_dissolve(spark: SparkSession, root: str) -> DataFrame:
     """Per permit the union of its found parcels: area, perimeter, parts (unfiltered by counts)."""
     inp = Inputs(spark, root)
     att = FPR.attach_parcels(explode_parcel_list(inp.permits), inp.archive).where(F.col("ref_geom").isNotNull())
-    u = att.groupBy("permit_id").agg(G.union_agg(F.col("ref_geom")).alias("u"))
-    return u.select("permit_id", G.shape(F.col("u")).alias("s")).select(
-        "permit_id", F.col("s.area").alias("area"), F.col("s.perimeter").alias("perimeter"), F.col("s.parts").alias("parts")
+    u = att.groupBy("permit_id", "permit_name").agg(G.union_agg(F.col("ref_geom")).alias("u"))
+    return u.select("permit_id", "permit_name", G.shape(F.col("u")).alias("s")).select(
+        "permit_id", "permit_name", F.col("s.area").alias("area"), F.col("s.perimeter").alias("perimeter"), F.col("s.parts").alias("parts")
     )
 
 
