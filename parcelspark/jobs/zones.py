@@ -22,10 +22,24 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 def _footprints(spark: SparkSession, root: str) -> DataFrame:
     """Footprints of the stored permits (with geometry), materialised once for this job."""
     path = scratch_path(spark, "footprints")
-    FPR.build_footprints(_t(spark, root, "permit_store"), _t(spark, root, "parcel_archive")).write.parquet(path)
+    built = FPR.build_footprints(_t(spark, root, "permit_store"), _t(spark, root, "parcel_archive"))
+    # A row key of its own: permits stored without an id still get one footprint each.
+    built.withColumn("fp_key", F.monotonically_increasing_id()).write.parquet(path)
     return spark.read.parquet(path)
 
 
+def _named(spark: SparkSession, root: str) -> DataFrame:
+    """(permit_id, permit_name, municipality) once per stored permit row identity."""
+    return _t(spark, root, "permit_store").select(
+        F.col("permit_id").alias("_pid"), F.col("permit_name").alias("_pname"), "municipality"
+    ).dropDuplicates(["_pid", "_pname"])
+
+
+def _with_municipality(fps: DataFrame, named: DataFrame) -> DataFrame:
+    on = F.col("permit_id").eqNullSafe(F.col("_pid")) & (F.col("permit_name") == F.col("_pname"))
+    return fps.join(named, on, "left").drop("_pid", "_pname")
+
+
 def _coded_shapes(spark: SparkSession, root: str) -> DataFrame:
     return Z.coded_zone_shapes(_t(spark, root, "zone_polygons"), _t(spark, root, "zone_catalog"))
 
@@ -68,10 +82,8 @@ def permit_zone_exposure(spark: SparkSession, root: str) -> DataFrame:
 
 def footprint_outside_municipality(spark: SparkSession, root: str) -> DataFrame:
     """Footprints lying partly or wholly outside the municipality their permit names."""
-    return Z.inside_share(
-        _footprints(spark, root), _t(spark, root, "permit_store"),
-        Z.municipality_polygons(_t(spark, root, "municipality_shapes")),
-    )
+    fps = _with_municipality(_footprints(spark, root), _named(spark, root))
+    return Z.inside_share(fps, Z.municipality_polygons(_t(spark, root, "municipality_shapes")))
 
 
 def decision_rate_by_zone(spark: SparkSession, root: str) -> DataFrame:
@@ -93,8 +105,7 @@ def decision_rate_by_zone(spark: SparkSession, root: str) -> DataFrame:
 
 def municipality_footprint_area(spark: SparkSession, root: str) -> DataFrame:
     """Per municipality: footprints, their summed area, and the area and parts of their union."""
-    named = _t(spark, root, "permit_store").select("permit_id", "municipality").dropDuplicates(["permit_id"])
-    fps = _footprints(spark, root).join(named, "permit_id", "left")
+    fps = _with_municipality(_footprints(spark, root), _named(spark, root))
     return Z.union_by_group(fps, ["municipality"])
 
 

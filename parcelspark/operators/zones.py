@@ -89,10 +89,15 @@ def coverage_by_code(zone_shapes: DataFrame, municipalities: DataFrame) -> DataF
 
 
 def exposure(footprints: DataFrame, zone_shapes: DataFrame) -> DataFrame:
-    """Per (permit, zone type code): area of the footprint inside the union of that code's shapes."""
-    pieces = clipped_pieces(SJ.Side(footprints, "permit_id"), SJ.Side(zone_shapes, "sk"))
+    """Per (permit, zone type code): area of the footprint inside the union of that code's shapes.
+
+    Footprints are keyed by ``fp_key`` when they carry one (a row key, so permits stored without an
+    id are kept), else by permit_id.
+    """
+    key = "fp_key" if "fp_key" in footprints.columns else "permit_id"
+    pieces = clipped_pieces(SJ.Side(footprints, key), SJ.Side(zone_shapes, "sk"))
     codes = zone_shapes.select(F.col("sk").alias("pk_b"), "zone_type_code")
-    fp_area = footprints.select(F.col("permit_id").alias("pk_a"), F.col("area").alias("_fp_area"))
+    fp_area = footprints.select(F.col(key).alias("pk_a"), "permit_id", F.col("area").alias("_fp_area"))
     per_code = (
         pieces.join(codes, "pk_b")
         .groupBy("pk_a", "zone_type_code")
@@ -100,22 +105,20 @@ def exposure(footprints: DataFrame, zone_shapes: DataFrame) -> DataFrame:
         .select("pk_a", "zone_type_code", G.shape(F.col("_u")).getField("area").alias("area"))
     )
     return per_code.join(fp_area, "pk_a").where(F.col("area") > 0).select(
-        F.col("pk_a").alias("permit_id"), "zone_type_code", "area", (F.col("area") / F.col("_fp_area")).alias("share")
+        "permit_id", "zone_type_code", "area", (F.col("area") / F.col("_fp_area")).alias("share")
     )
 
 
-def inside_share(footprints: DataFrame, permits: DataFrame, municipalities: DataFrame) -> DataFrame:
+def inside_share(footprints: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Share of each footprint inside the municipality its permit names; NULL without a polygon.
 
-    The footprint meets its own municipality's polygon through an equi-join on the code. Rows of
-    one municipality arrive together after the join, so its polygon is decoded once per run of rows.
+    ``footprints`` carry the permit's ``municipality``. The footprint meets its own municipality's
+    polygon through an equi-join on the code. Rows of one municipality arrive together after the
+    join, so its polygon is decoded once per run of rows.
     """
-    named = permits.select("permit_id", "municipality").dropDuplicates(["permit_id"])
     munis = municipalities.select(F.col("insee_code").alias("_code"), F.col("geom").alias("_mgeom"))
-    j = (
-        footprints.select("permit_id", "area", "geom")
-        .join(named, "permit_id", "left")
-        .join(munis, F.rtrim(F.col("municipality")) == F.col("_code"), "left")
+    j = footprints.select("permit_id", "municipality", "area", "geom").join(
+        munis, F.rtrim(F.col("municipality")) == F.col("_code"), "left"
     )
     inside = G.pair(F.col("geom"), F.col("_mgeom"))
     share = F.when(F.col("_code").isNotNull(), inside.getField("area") / F.col("area"))
