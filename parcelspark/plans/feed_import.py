@@ -46,10 +46,16 @@ def scans_in_order(spark: SparkSession, pages: DataFrame) -> list[tuple[int, boo
 
 
 def default_scan(spark: SparkSession, pages: DataFrame) -> int:
-    """The first complete scan in request order."""
-    for scan_id, complete in scans_in_order(spark, pages):
-        if complete:
-            return scan_id
+    """The first complete scan in request order.
+
+    The order needs no page body, so it reads only metadata columns; bodies are parsed for one
+    scan at a time, usually just the first.
+    """
+    order = FP.scan_order(pages).orderBy("first_requested_at", "scan_id").select("scan_id").collect()
+    for row in order:
+        status = FP.scan_status(pages.where(F.col("scan_id") == row["scan_id"])).collect()
+        if status and status[0]["complete"]:
+            return row["scan_id"]
     raise BrokenScanError("no complete scan in the landed pages")
 
 

@@ -184,9 +184,9 @@ def sync_scan(
     dirty.write.parquet(os.path.join(work, "dirty"))
     M.conflicts(matched).write.parquet(os.path.join(work, "conflicts"))
 
-    counts = spark.createDataFrame(
-        [(int(scan_id), *[int(figures[k]) for k in COUNT_COLUMNS])],
-        "scan_id bigint, " + ", ".join(f"{k} bigint" for k in COUNT_COLUMNS),
+    counts = spark.range(1).select(
+        F.lit(int(scan_id)).cast("bigint").alias("scan_id"),
+        *[F.lit(int(figures[k])).cast("bigint").alias(k) for k in COUNT_COLUMNS],
     )
     counts.write.parquet(os.path.join(d, "counts"))
     links_written = spark.read.parquet(os.path.join(d, "links"))
