@@ -93,3 +93,20 @@ def test_stream_equals_catch_up_and_restarts(spark, root, tmp_path):
     assert again.run_no == store.latest(spark).run_no
     assert [r["scan_id"] for r in store.run_counts(spark).orderBy("scan_id").collect()] == [1, 2]
     assert store.latest(spark).manifest["cursor"] == "2024-01-05"
+
+
+def test_incremental_equals_full_rebuild_on_real_tables(spark):
+    from tests.conftest import data_dir
+
+    root = data_dir("sf0.001")
+    snap = J.run_one(spark, root)
+    inp = J.Inputs(spark, root)
+    cols = ["permit_id", "permit_name", "declared_parcels", "found_parcels", "complete", "parts"]
+    got = {tuple(r[c] for c in cols): r["area"] for r in snap.footprints.collect()}
+    full = {tuple(r[c] for c in cols): r["area"] for r in FPR.build_footprints(snap.permits, inp.archive).collect()}
+    assert got.keys() == full.keys()
+    assert all(abs(got[k] - full[k]) <= 1e-6 * max(1.0, full[k]) for k in got)
+    keys = [r["permit_name"] for r in snap.permits.collect()]
+    assert len(keys) == len(set(keys))
+    sks = [r["sk"] for r in snap.permits.collect()]
+    assert len(sks) == len(set(sks))
