@@ -19,6 +19,7 @@ from parcelspark.schemas import PERMIT_FIELDS
 from parcelspark.session import scratch_path
 from parcelspark.sources import feed_pages as FP
 from parcelspark.sources.tables import read_table
+from parcelspark.jobs.feed import FIRST_WINS_SQL as FEED_FIRST_WINS_SQL
 
 FOOTPRINT_MEASURES = ["permit_id", "permit_name", "declared_parcels", "found_parcels", "complete", "area", "perimeter"]
 LINK_COLUMNS = ["sk", "permit_id", "permit_name", "parcel_ref", "cadastre_id"]
@@ -99,11 +100,10 @@ def sync_run_counts(spark: SparkSession, root: str, scan_id: int | None = None)
     scan_id = inp.scan(scan_id)
     classified = FI.classified_records(inp.pages.where(F.col("scan_id") == scan_id))
     matched = _matched(inp, scan_id)
-    changed = (F.col("action") == M.UPDATE) & ~F.col("parcel_list").eqNullSafe(F.col("stored_list"))
     figures = matched.agg(
         F.count(F.lit(1)).alias("staged"),
         F.count(F.when(F.col("action") == M.UPDATE, 1)).alias("updated"),
-        F.count(F.when(changed, 1)).alias("changed"),
+        F.coalesce(F.sum(F.when(F.col("action") == M.UPDATE, F.size("changed_ids"))), F.lit(0)).alias("changed"),
         F.count(F.when(F.col("action") == M.INSERT, 1)).alias("new"),
         F.count(F.when(F.col("action") == M.CONFLICT, 1)).alias("conflicts"),
     ).collect()[0].asDict()
@@ -193,3 +193,37 @@ JOIN (SELECT parcel_ref, max(cadastre_id) AS cadastre_id FROM parcels
       WHERE cadastre_id IS NOT NULL GROUP BY parcel_ref) p ON p.parcel_ref = l.parcel_ref
 WHERE l.cadastre_id IS NULL
 """
+
+
+_STAGED = f"({FEED_FIRST_WINS_SQL})"
+
+# Reference SQL (DuckDB) of the dirty set of the first complete scan.
+DIRTY_SET_SQL = f"""
+WITH s AS {_STAGED}
+SELECT p.permit_id, s.permit_name, 'changed' AS reason
+FROM s JOIN permit_store p ON p.permit_name = s.permit_name
+WHERE p.parcel_list IS DISTINCT FROM s.parcel_list
+UNION ALL
+SELECT s.permit_id, s.permit_name, 'new' AS reason FROM s
+WHERE NOT EXISTS (SELECT 1 FROM permit_store p WHERE p.permit_name = s.permit_name)
+  AND NOT EXISTS (SELECT 1 FROM permit_store p WHERE p.permit_id = s.permit_id)
+"""
+
+# Reference SQL (DuckDB) of staged rows reusing a stored id under a new name.
+CONFLICTS_SQL = f"""
+WITH s AS {_STAGED}
+SELECT s.permit_id, s.permit_name, (SELECT min(p.permit_name) FROM permit_store p WHERE p.permit_id = s.permit_id) AS stored_name
+FROM s
+WHERE NOT EXISTS (SELECT 1 FROM permit_store p WHERE p.permit_name = s.permit_name)
+  AND EXISTS (SELECT 1 FROM permit_store p WHERE p.permit_id = s.permit_id)
+"""
+
+# Reference SQL (DuckDB) of dense keys for the permits the scan inserts.
+NEW_KEYS_SQL = f"""
+WITH s AS {_STAGED}
+SELECT s.permit_id, s.permit_name,
+  (SELECT coalesce(max(sk), 0) FROM permit_store) + row_number() OVER (ORDER BY s.permit_id) AS sk
+FROM s
+WHERE NOT EXISTS (SELECT 1 FROM permit_store p WHERE p.permit_name = s.permit_name)
+  AND NOT EXISTS (SELECT 1 FROM permit_store p WHERE p.permit_id = s.permit_id)
+"""

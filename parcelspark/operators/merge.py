@@ -19,23 +19,28 @@ UPDATE, INSERT, CONFLICT = "update", "insert", "conflict"
 
 
 def match_staged(stored: DataFrame, staged: DataFrame) -> DataFrame:
-    """Staged rows with ``action`` and the stored row they meet.
+    """Staged rows with ``action`` and what they meet in the stored table.
 
-    Adds stored_id and stored_list (stored row of the same name) and stored_name (stored row of the
-    same id, for conflicts).
+    Adds changed_ids (ids of the stored rows of the same name whose raw list text differs; a name
+    has one stored row, or a few when the stored table repeats it) and stored_name (the stored name
+    under the same id, for conflicts).
     """
-    by_name = stored.select(
-        "permit_name", F.col("permit_id").alias("stored_id"), F.col("parcel_list").alias("stored_list"),
+    old = stored.select("permit_name", F.col("permit_id").alias("_sid"), F.col("parcel_list").alias("_old"))
+    new = staged.select("permit_name", F.col("parcel_list").alias("_new"))
+    per_name = new.join(old, "permit_name").groupBy("permit_name").agg(
         F.lit(True).alias("_name_hit"),
-    ).dropDuplicates(["permit_name"])
+        F.collect_list(F.when(~F.col("_old").eqNullSafe(F.col("_new")), F.col("_sid"))).alias("changed_ids"),
+    )
     by_id = stored.groupBy(F.col("permit_id").alias("_id")).agg(F.min("permit_name").alias("stored_name"))
-    m = staged.join(by_name, "permit_name", "left").join(by_id, F.col("permit_id") == F.col("_id"), "left")
+    m = staged.join(per_name, "permit_name", "left").join(by_id, F.col("permit_id") == F.col("_id"), "left")
     action = (
         F.when(F.col("_name_hit"), F.lit(UPDATE))
         .when(F.col("_id").isNotNull(), F.lit(CONFLICT))
         .otherwise(F.lit(INSERT))
     )
-    return m.withColumn("action", action).drop("_name_hit", "_id")
+    return m.withColumn("action", action).withColumn(
+        "changed_ids", F.coalesce(F.col("changed_ids"), F.array().cast("array<bigint>"))
+    ).drop("_name_hit", "_id")
 
 
 def conflicts(matched: DataFrame) -> DataFrame:
@@ -44,11 +49,12 @@ def conflicts(matched: DataFrame) -> DataFrame:
 
 
 def dirty_set(matched: DataFrame) -> DataFrame:
-    """(permit_id, permit_name, reason): inserted permits ('new') and updates whose list changed."""
+    """(permit_id, permit_name, reason): inserted permits ('new') and stored permits whose list an
+    update changes ('changed', one row per such stored row, with its stored id)."""
     new = matched.where(F.col("action") == INSERT).select("permit_id", "permit_name", F.lit("new").alias("reason"))
-    changed = matched.where(
-        (F.col("action") == UPDATE) & ~F.col("parcel_list").eqNullSafe(F.col("stored_list"))
-    ).select(F.col("stored_id").alias("permit_id"), "permit_name", F.lit("changed").alias("reason"))
+    changed = matched.where(F.col("action") == UPDATE).select(
+        F.explode("changed_ids").alias("permit_id"), "permit_name", F.lit("changed").alias("reason")
+    )
     return changed.unionByName(new)
 
 

@@ -146,9 +146,7 @@ def sync_scan(
         F.count(F.when(F.col("action") == M.UPDATE, 1)).alias("updated"),
         F.count(F.when(F.col("action") == M.CONFLICT, 1)).alias("conflicts"),
         F.count(F.when(F.col("action") == M.INSERT, 1)).alias("new"),
-        F.count(
-            F.when((F.col("action") == M.UPDATE) & ~F.col("parcel_list").eqNullSafe(F.col("stored_list")), 1)
-        ).alias("changed"),
+        F.coalesce(F.sum(F.when(F.col("action") == M.UPDATE, F.size("changed_ids"))), F.lit(0)).alias("changed"),
     ).collect()[0].asDict()
     figures.update(fed)
     if strict and figures["conflicts"]:
