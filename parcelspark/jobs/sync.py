@@ -19,7 +19,9 @@ from parcelspark.schemas import PERMIT_FIELDS
 from parcelspark.session import scratch_path
 from parcelspark.sources import feed_pages as FP
 from parcelspark.sources.tables import read_table
+from parcelspark.jobs.feed import DECODED_RECORDS_SQL as FEED_DECODED_SQL
 from parcelspark.jobs.feed import FIRST_WINS_SQL as FEED_FIRST_WINS_SQL
+from parcelspark.jobs.feed import REJECTED_RECORDS_SQL as FEED_REJECTED_SQL
 
 FOOTPRINT_MEASURES = ["permit_id", "permit_name", "declared_parcels", "found_parcels", "complete", "area", "perimeter"]
 LINK_COLUMNS = ["sk", "permit_id", "permit_name", "parcel_ref", "cadastre_id"]
@@ -227,3 +229,21 @@ FROM s
 WHERE NOT EXISTS (SELECT 1 FROM permit_store p WHERE p.permit_name = s.permit_name)
   AND NOT EXISTS (SELECT 1 FROM permit_store p WHERE p.permit_id = s.permit_id)
 """
+
+# Reference SQL (DuckDB) of the run figures of the first complete scan.
+RUN_COUNTS_SQL = f"""
+WITH s AS {_STAGED},
+scan AS (SELECT DISTINCT scan_id FROM s),
+d AS ({FEED_DECODED_SQL}),
+r AS ({FEED_REJECTED_SQL}),
+dirty AS ({DIRTY_SET_SQL}),
+conf AS ({CONFLICTS_SQL})
+SELECT (SELECT scan_id FROM scan) AS scan_id,
+  (SELECT count(*) FROM d WHERE scan_id = (SELECT scan_id FROM scan)) AS fetched,
+  (SELECT count(*) FROM r WHERE scan_id = (SELECT scan_id FROM scan)) AS rejected,
+  (SELECT count(*) FROM s) AS staged,
+  (SELECT count(*) FROM s WHERE EXISTS (SELECT 1 FROM permit_store p WHERE p.permit_name = s.permit_name)) AS updated,
+  (SELECT count(*) FROM dirty WHERE reason = 'changed') AS changed,
+  (SELECT count(*) FROM dirty WHERE reason = 'new') AS new,
+  (SELECT count(*) FROM conf) AS conflicts
+"""
