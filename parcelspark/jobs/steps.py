@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parcelspark.functions import geometry as G
 from parcelspark.functions import text as T
 from parcelspark.functions.parcels import explode_parcel_list
-from parcelspark.jobs.sync import Inputs, _matched
+from parcelspark.jobs.sync import DIRTY_SET_SQL, Inputs, _matched
 from parcelspark.operators import footprints as FPR
 from parcelspark.operators import merge as M
 from parcelspark.plans import feed_import as FI
@@ -105,7 +105,7 @@ def invalidate_links(spark: SparkSession, root: str, scan_id: int | None = None)
     """Stored links that survive the scan: those of permits outside its dirty set."""
     inp = Inputs(spark, root)
     ids = M.dirty_set(_matched(inp, inp.scan(scan_id))).select("permit_id")
-    return inp.links.join(ids, "permit_id", "left_anti")
+    return inp.links.join(ids, "permit_id", "left_anti").select(*inp.links.columns)
 
 
 def invalidate_footprints(spark: SparkSession, root: str, scan_id: int | None = None) -> DataFrame:
@@ -178,3 +178,12 @@ def footprint_upsert(spark: SparkSession, root: str, scan_id: int | None = None)
     after, _ = M.upsert_permits(inp.permits, matched, int(base))
     rebuilt = FPR.build_footprints(after.join(ids, "permit_id", "left_semi"), inp.archive)
     return M.replace_rows(FPR.build_footprints(inp.permits, inp.archive), rebuilt, ids, "permit_id").drop("geom")
+
+
+# Reference SQL (DuckDB) of the plan steps derived from the dirty set of the first complete scan.
+CHANGED_LISTS_SQL = f"SELECT permit_id, permit_name FROM ({DIRTY_SET_SQL}) d WHERE reason = 'changed'"
+NEW_PERMITS_SQL = f"SELECT permit_id, permit_name FROM ({DIRTY_SET_SQL}) d WHERE reason = 'new'"
+SURVIVING_LINKS_SQL = f"""
+SELECT * FROM permit_links l
+WHERE NOT EXISTS (SELECT 1 FROM ({DIRTY_SET_SQL}) d WHERE d.permit_id = l.permit_id)
+"""

@@ -247,3 +247,11 @@ SELECT (SELECT scan_id FROM scan) AS scan_id,
   (SELECT count(*) FROM dirty WHERE reason = 'new') AS new,
   (SELECT count(*) FROM conf) AS conflicts
 """
+
+# Reference SQL (DuckDB) of the links after a cadastre refresh.
+REFRESHED_LINKS_SQL = """
+SELECT l.sk, l.permit_id, l.permit_name, l.parcel_ref, coalesce(l.cadastre_id, p.cadastre_id) AS cadastre_id
+FROM permit_links l
+LEFT JOIN (SELECT parcel_ref, max(cadastre_id) AS cadastre_id FROM parcels
+           WHERE cadastre_id IS NOT NULL GROUP BY parcel_ref) p ON p.parcel_ref = l.parcel_ref
+"""
