@@ -5,8 +5,8 @@ quadratic for a parcel that a third of all permits list, so labels travel throug
 instead: each round a parcel takes the smallest label among its permits and each permit the smallest
 label among its parcels, followed by a pointer-jumping step (a permit adopts the label of the permit
 its label names). Both steps are aggregations with map-side combining, so a hot parcel costs one
-partial minimum per partition. Rounds repeat until no label changes; each round's labels are
-checkpointed to cut lineage.
+partial minimum per partition. Rounds repeat until no label changes; the edges and each round's
+labels are checkpointed, so neither is computed again.
 """
 
 from __future__ import annotations
@@ -14,10 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelspark.session import checkpoint_root
+
 
 def components(edges: DataFrame, node: str = "permit_id", via: str = "parcel_ref") -> DataFrame:
     """(node, component, size): component = smallest node id of the group, size = its node count."""
-    edges = edges.select(node, via).dropDuplicates()
+    checkpoint_root(edges.sparkSession)
+    edges = edges.select(node, via).dropDuplicates().checkpoint()
     labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
     while True:
         via_min = edges.join(labels, node).groupBy(via).agg(F.min("label").alias("_m"))

@@ -63,14 +63,14 @@ def ship_package(spark: SparkSession) -> None:
     """Makes ``parcelspark`` importable in Python workers (the live feed's data source runs there).
 
     On a cluster the package is installed on the executors or passed with ``--py-files``; a local
-    session gets a zip of the package, built once below the checkpoint folder and added with
-    ``addPyFile``.
+    session gets a zip of the package, built once and added with ``addPyFile``, which serves the file
+    from the driver.
     """
     sc = spark.sparkContext
     if spark.conf.get("parcelspark.package.shipped", "false") == "true" or not sc.master.startswith("local"):
         return
     package = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(checkpoint_root(spark), f"parcelspark-{uuid.uuid4().hex[:8]}.zip")
+    target = os.path.join(tempfile.mkdtemp(prefix="parcelspark-"), f"parcelspark-{uuid.uuid4().hex[:8]}.zip")
     import zipfile
 
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
