@@ -35,12 +35,16 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Words:
-    """Words of several texts: `data[starts[i]:ends[i]]` is word i; text t has words `first[t]:first[t + 1]`."""
+    """Words of several texts: `data[starts[i]:ends[i]]` is word i; text t has words `first[t]:first[t + 1]`.
+
+    `offsets` says where each text begins in `data`.
+    """
 
     data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
+    offsets: np.ndarray | None = None
 
     @property
     def counts(self) -> np.ndarray:
@@ -102,7 +106,7 @@ def split_words(texts: pa.Array, inside: np.ndarray = SPACED, lower: bool = True
     after[offsets[offsets > 0] - 1] = False
     starts = np.flatnonzero(held[1:-1] & ~before)
     ends = np.flatnonzero(held[1:-1] & ~after) + 1
-    return Words(data, starts, ends, np.searchsorted(starts, offsets))
+    return Words(data, starts, ends, np.searchsorted(starts, offsets), offsets)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
