@@ -38,7 +38,7 @@ STATISTICS = {
     "digits": f"regexp_count(t, '[0-9]') / {_CHARS}",
     "stops_per_word": rf"regexp_count(t, '[.,]') / {_WORDS}",
     "lines_per_word": rf"regexp_count(t, '\\n') / {_WORDS}",
-    "short_words": rf"regexp_count(t, '(?<!\\S)\\p{{L}}{{1,3}}(?!\\S)') / {_WORDS}",
+    "doubled_words": rf"regexp_count(t, '(?<!\\S)(\\S+)\\s+\\1(?!\\S)') / {_WORDS}",
     "repeated_lines": r"1 - size(array_distinct(split(t, '\\n'))) / size(split(t, '\\n'))",
 }
 #: A rule holds where every comparison does: (statistic, whether it is above, threshold).
@@ -108,7 +108,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_
 def _scored(docs: DataFrame, model: RuleModel) -> DataFrame:
     """`docs` as a struct `_row`, with `score`."""
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.coalesce("text", F.lit("")).alias("t"))
-    return rows.select("_row", text_statistics().alias("stats")).select("_row", model.score(F.col("stats")).alias("score"))
+    # A row a document from explode: no optimisation can copy the statistics into every rule that reads them.
+    return rows.select("_row", F.explode(F.array(text_statistics())).alias("stats")).select("_row", model.score(F.col("stats")).alias("score"))
 
 
 def good_documents(docs: DataFrame, model: RuleModel) -> DataFrame:
