@@ -80,9 +80,11 @@ def mix_plan(sizes: DataFrame, most: int = MOST_REPEATS) -> DataFrame:
     cuts = fine.where(ends_here).select(
         "source", (F.col("high") * BUCKETS + F.col("low") + F.when(nearer_above, 1).otherwise(0)).alias("cut")
     )
-    return _with_source(plan, cuts, "left").select(
+    plan = _with_source(plan, cuts, "left").select(
         "source", "source_size", "target", "whole", F.coalesce("cut", F.lit(0)).alias("cut")
     )
+    # Once written its size is known, so Spark need not shuffle documents to meet a small plan.
+    return written(plan, "mix-plan")
 
 
 def _sizes(docs: DataFrame) -> DataFrame:
