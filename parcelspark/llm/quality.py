@@ -26,20 +26,30 @@ LASSO = 0.002
 #: A document is kept from this score on.
 KEEP_FROM = 0.3
 
-_CHARS = "greatest(length(t), 1)"
-_WORDS = r"greatest(regexp_count(t, '\\S+'), 1)"
-#: Statistics of a text t, as SQL.
+#: What is counted in a text t, as SQL.
+COUNTS = {
+    "chars": "length(t)",
+    "words": r"regexp_count(t, '\\S+')",
+    "signs": r"regexp_count(t, '[^\\p{L}\\p{N}\\s.,]')",
+    "upper": r"regexp_count(t, '\\p{Lu}')",
+    "figures": "length(t) - length(translate(t, '0123456789', ''))",
+    "stops": "length(t) - length(translate(t, '.,', ''))",
+    "doubled": r"regexp_count(t, '(?<!\\S)(\\S+)\\s+\\1(?!\\S)')",
+    "lines": r"size(split(t, '\\n'))",
+    "distinct_lines": r"size(array_distinct(split(t, '\\n')))",
+}
+#: Statistics that rules compare, as SQL over the counts.
 STATISTICS = {
-    "characters": "length(t)",
-    "word_length": rf"length(t) / {_WORDS}",
-    "symbols": rf"regexp_count(t, '[^\\p{{L}}\\p{{N}}\\s.,]') / {_CHARS}",
-    "symbols_per_word": rf"regexp_count(t, '[^\\p{{L}}\\p{{N}}\\s.,]') / {_WORDS}",
-    "capitals": rf"regexp_count(t, '\\p{{Lu}}') / {_CHARS}",
-    "digits": f"regexp_count(t, '[0-9]') / {_CHARS}",
-    "stops_per_word": rf"regexp_count(t, '[.,]') / {_WORDS}",
-    "lines_per_word": rf"regexp_count(t, '\\n') / {_WORDS}",
-    "doubled_words": rf"regexp_count(t, '(?<!\\S)(\\S+)\\s+\\1(?!\\S)') / {_WORDS}",
-    "repeated_lines": r"1 - size(array_distinct(split(t, '\\n'))) / size(split(t, '\\n'))",
+    "characters": "chars",
+    "word_length": "chars / greatest(words, 1)",
+    "symbols": "signs / greatest(chars, 1)",
+    "symbols_per_word": "signs / greatest(words, 1)",
+    "capitals": "upper / greatest(chars, 1)",
+    "digits": "figures / greatest(chars, 1)",
+    "stops_per_word": "stops / greatest(words, 1)",
+    "lines_per_word": "(lines - 1) / greatest(words, 1)",
+    "doubled_words": "doubled / greatest(words, 1)",
+    "repeated_lines": "1 - distinct_lines / lines",
 }
 #: A rule holds where every comparison does: (statistic, whether it is above, threshold).
 Rule = tuple[tuple[str, bool, float], ...]
@@ -62,9 +72,12 @@ def holds(rule: Rule, statistics: Column) -> Column:
     return reduce(and_, (statistics[name] > at if above else statistics[name] <= at for name, above, at in rule))
 
 
-def text_statistics() -> Column:
-    """Struct of `STATISTICS` of the column t."""
-    return F.struct(*[F.expr(sql).cast("double").alias(name) for name, sql in STATISTICS.items()])
+def with_statistics(rows: DataFrame) -> DataFrame:
+    """`rows` with a struct `stats` of the text in its column t instead of the text."""
+    kept = [c for c in rows.columns if c != "t"]
+    # A row a document from inline: no optimisation can count again for every rule that reads a count.
+    counted = rows.select(*kept, F.inline(F.array(F.struct(*[F.expr(sql).alias(name) for name, sql in COUNTS.items()]))))
+    return counted.select(*kept, F.struct(*[F.expr(sql).cast("double").alias(name) for name, sql in STATISTICS.items()]).alias("stats"))
 
 
 def _paths(node, path: Rule = ()) -> list[Rule]:
@@ -102,14 +115,13 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_
     marked = labels.where((remainder("doc_id", 5) != 0) & F.col("quality").isin(0, 1)).select("doc_id", "quality")
     marked = marked.orderBy(F.xxhash64("doc_id"), "quality").limit(sample_docs)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("t")).join(F.broadcast(marked), "doc_id")
-    return fit_rules(texts.select("quality", text_statistics().alias("stats")))
+    return fit_rules(with_statistics(texts.select("quality", "t")))
 
 
 def _scored(docs: DataFrame, model: RuleModel) -> DataFrame:
     """`docs` as a struct `_row`, with `score`."""
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.coalesce("text", F.lit("")).alias("t"))
-    # A row a document from explode: no optimisation can copy the statistics into every rule that reads them.
-    return rows.select("_row", F.explode(F.array(text_statistics())).alias("stats")).select("_row", model.score(F.col("stats")).alias("score"))
+    return with_statistics(rows).select("_row", model.score(F.col("stats")).alias("score"))
 
 
 def good_documents(docs: DataFrame, model: RuleModel) -> DataFrame:
