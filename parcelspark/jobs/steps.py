@@ -95,25 +95,25 @@ def dirty_restrict(spark: SparkSession, root: str, scan_id: int | None = None) -
     footprints are rebuilt (a semi-join; the ids never reach the driver)."""
     inp = Inputs(spark, root)
     matched = _matched(inp, inp.scan(scan_id))
-    ids = M.dirty_set(matched).select("permit_id")
+    dirty = M.dirty_set(matched)
     base = inp.permits.agg(F.max("sk")).collect()[0][0] or 0
     after, _ = M.upsert_permits(inp.permits, matched, int(base))
-    return after.join(ids, "permit_id", "left_semi")
+    return M.of_permits(after, dirty)
 
 
 def invalidate_links(spark: SparkSession, root: str, scan_id: int | None = None) -> DataFrame:
     """Stored links that survive the scan: those of permits outside its dirty set."""
     inp = Inputs(spark, root)
-    ids = M.dirty_set(_matched(inp, inp.scan(scan_id))).select("permit_id")
-    return inp.links.join(ids, "permit_id", "left_anti").select(*inp.links.columns)
+    dirty = M.dirty_set(_matched(inp, inp.scan(scan_id)))
+    return M.of_permits(inp.links, dirty, "left_anti").select(*inp.links.columns)
 
 
 def invalidate_footprints(spark: SparkSession, root: str, scan_id: int | None = None) -> DataFrame:
     """Footprints of the stored permits that survive the scan (outside its dirty set)."""
     inp = Inputs(spark, root)
-    ids = M.dirty_set(_matched(inp, inp.scan(scan_id))).select("permit_id")
+    dirty = M.dirty_set(_matched(inp, inp.scan(scan_id)))
     fps = FPR.build_footprints(inp.permits, inp.archive).drop("geom")
-    return fps.join(ids, "permit_id", "left_anti")
+    return M.of_permits(fps, dirty, "left_anti")
 
 
 def permit_upsert(spark: SparkSession, root: str, scan_id: int | None = None) -> DataFrame:
@@ -129,7 +129,10 @@ def link_insert_missing(spark: SparkSession, root: str) -> DataFrame:
     repeated pairs are ignored."""
     inp = Inputs(spark, root)
     listed = explode_parcel_list(inp.permits)
-    missing = listed.join(inp.links.select("permit_id", "parcel_ref"), ["permit_id", "parcel_ref"], "left_anti")
+    missing = listed.join(
+        inp.links.select(F.col("permit_id").alias("_id"), F.col("parcel_ref").alias("_ref")),
+        F.col("permit_id").eqNullSafe(F.col("_id")) & (F.col("parcel_ref") == F.col("_ref")), "left_anti",
+    )
     base = inp.links.agg(F.max("sk")).collect()[0][0] or 0
     fresh = M.unique_keys(missing, int(base)).select(
         "sk", "permit_id", "permit_name", "parcel_ref", F.lit(None).cast("string").alias("cadastre_id")
@@ -173,11 +176,11 @@ def footprint_upsert(spark: SparkSession, root: str, scan_id: int | None = None)
     """Footprints after the scan: rebuilt for the dirty set, kept for everyone else."""
     inp = Inputs(spark, root)
     matched = _matched(inp, inp.scan(scan_id))
-    ids = M.dirty_set(matched).select("permit_id").distinct()
+    dirty = M.dirty_set(matched)
     base = inp.permits.agg(F.max("sk")).collect()[0][0] or 0
     after, _ = M.upsert_permits(inp.permits, matched, int(base))
-    rebuilt = FPR.build_footprints(after.join(ids, "permit_id", "left_semi"), inp.archive)
-    return M.replace_rows(FPR.build_footprints(inp.permits, inp.archive), rebuilt, ids, "permit_id").drop("geom")
+    rebuilt = FPR.build_footprints(M.of_permits(after, dirty), inp.archive)
+    return M.replace_rows(FPR.build_footprints(inp.permits, inp.archive), rebuilt, dirty).drop("geom")
 
 
 # Reference SQL (DuckDB) of the plan steps derived from the dirty set of the first complete scan.

@@ -141,19 +141,12 @@ def sync_restart_after_failure(spark: SparkSession, root: str, scan_id: int | No
 def catch_up(spark: SparkSession, root: str, store: S.RunStore | None = None) -> S.RunStore:
     """Applies every complete scan in request order, each run on the previous run's tables.
 
-    A restart on the same store skips the scans its last complete run already applied.
+    A restart on the same store skips the scans that its runs already applied in that order.
     """
     inp = Inputs(spark, root)
     store = store or S.RunStore(scratch_path(spark, "catch-up"))
     order = FP.scan_order(inp.pages).join(FP.scan_status(inp.pages), "scan_id")
-    scans = order.orderBy("first_requested_at", "scan_id").collect()
-    snap = S.current_snapshot(spark, store, inp.permits, inp.links, inp.archive)
-    done = snap.manifest.get("order") if snap.manifest else None
-    todo = []
-    for row in scans:
-        key = [row["first_requested_at"].isoformat(), int(row["scan_id"])]
-        if row["complete"] and (done is None or key > done):
-            todo.append((row["scan_id"], key))
+    snap, todo = S.pending_scans(spark, store, order, inp.base)
     if todo:
         batch = FI.stage_scans(spark, inp.pages.where(F.col("scan_id").isin([s for s, _ in todo])), store.feed)
     for scan_id, key in todo:

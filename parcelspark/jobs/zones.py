@@ -36,7 +36,7 @@ def _named(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _with_municipality(fps: DataFrame, named: DataFrame) -> DataFrame:
-    on = F.col("permit_id").eqNullSafe(F.col("_pid")) & (F.col("permit_name") == F.col("_pname"))
+    on = F.col("permit_id").eqNullSafe(F.col("_pid")) & F.col("permit_name").eqNullSafe(F.col("_pname"))
     return fps.join(named, on, "left").drop("_pid", "_pname")
 
 

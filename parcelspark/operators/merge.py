@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from parcelspark.functions.parcels import explode_parcel_list
 from parcelspark.schemas import PERMIT_FIELDS
+from parcelspark.session import scratch_path
 
 UPDATE, INSERT, CONFLICT = "update", "insert", "conflict"
 
@@ -21,7 +22,7 @@ UPDATE, INSERT, CONFLICT = "update", "insert", "conflict"
 def match_staged(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """Staged rows with ``action`` and what they meet in the stored table.
 
-    Adds changed_ids (ids of the stored rows of the same name whose raw list text differs; a name
+    Adds changed_ids (ids, null ones included, of the stored rows of the same name whose raw list text differs; a name
     has one stored row, or a few when the stored table repeats it) and stored_name (the stored name
     under the same id, for conflicts).
     """
@@ -29,7 +30,9 @@ def match_staged(stored: DataFrame, staged: DataFrame) -> DataFrame:
     new = staged.select("permit_name", F.col("parcel_list").alias("_new"))
     per_name = new.join(old, "permit_name").groupBy("permit_name").agg(
         F.lit(True).alias("_name_hit"),
-        F.collect_list(F.when(~F.col("_old").eqNullSafe(F.col("_new")), F.col("_sid"))).alias("changed_ids"),
+        F.collect_list(
+            F.when(~F.col("_old").eqNullSafe(F.col("_new")), F.struct(F.col("_sid").alias("permit_id")))
+        ).alias("changed_ids"),
     )
     by_id = stored.groupBy(F.col("permit_id").alias("_id")).agg(F.min("permit_name").alias("stored_name"))
     m = staged.join(per_name, "permit_name", "left").join(by_id, F.col("permit_id") == F.col("_id"), "left")
@@ -39,7 +42,7 @@ def match_staged(stored: DataFrame, staged: DataFrame) -> DataFrame:
         .otherwise(F.lit(INSERT))
     )
     return m.withColumn("action", action).withColumn(
-        "changed_ids", F.coalesce(F.col("changed_ids"), F.array().cast("array<bigint>"))
+        "changed_ids", F.coalesce(F.col("changed_ids"), F.array().cast("array<struct<permit_id:bigint>>"))
     ).drop("_name_hit", "_id")
 
 
@@ -53,17 +56,30 @@ def dirty_set(matched: DataFrame) -> DataFrame:
     update changes ('changed', one row per such stored row, with its stored id)."""
     new = matched.where(F.col("action") == INSERT).select("permit_id", "permit_name", F.lit("new").alias("reason"))
     changed = matched.where(F.col("action") == UPDATE).select(
-        F.explode("changed_ids").alias("permit_id"), "permit_name", F.lit("changed").alias("reason")
-    )
+        F.explode("changed_ids").alias("_stored"), "permit_name", F.lit("changed").alias("reason")
+    ).select("_stored.permit_id", "permit_name", "reason")
     return changed.unionByName(new)
 
 
+def of_permits(table: DataFrame, permits: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of ``table`` that belong to ``permits`` (or, with "left_anti", do not).
+
+    Both have permit_id and permit_name. A permit without an id is known by its name.
+    """
+    keys = permits.select(
+        F.col("permit_id").alias("_id"), F.when(F.col("permit_id").isNull(), F.col("permit_name")).alias("_name")
+    ).distinct()
+    name = F.when(F.col("permit_id").isNull(), F.col("permit_name"))
+    return table.join(keys, F.col("permit_id").eqNullSafe(F.col("_id")) & name.eqNullSafe(F.col("_name")), how)
+
+
 def assign_keys(df: DataFrame, order: list[str], base: int, parts: int | None = None) -> DataFrame:
     """Adds ``sk``: base + 1, base + 2, ... in ``order``, with no gaps and no single-task sort.
 
     Rows are range-partitioned and sorted on ``order``; each row's offset is its index within its
-    partition plus the sizes of the partitions before it. The per-partition size table has one row
-    per partition, so it is broadcast.
+    partition plus the sizes of the partitions before it. The partitioned rows are written once: a
+    range partitioning samples its bounds anew each time it is planned, and offsets must fit the rows.
+    The per-partition size table has one row per partition, so it is broadcast.
     """
     parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
@@ -73,6 +89,9 @@ def assign_keys(df: DataFrame, order: list[str], base: int, parts: int | None =
         .withColumn("_part", F.shiftright(F.col("_mid"), 33))
         .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     )
+    path = scratch_path(df.sparkSession, "ranged-keys")
+    ranged.write.parquet(path)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
@@ -129,19 +148,19 @@ def unique_keys(df: DataFrame, base: int) -> DataFrame:
     return df.withColumn("sk", F.lit(base + 1) + F.monotonically_increasing_id())
 
 
-def rebuild_links(links: DataFrame, permits_after: DataFrame, dirty_ids: DataFrame, base_sk: int) -> DataFrame:
+def rebuild_links(links: DataFrame, permits_after: DataFrame, dirty: DataFrame, base_sk: int) -> DataFrame:
     """Links of dirty permits replaced by one link per distinct ref of their list; others kept.
 
     Rebuilt links get new keys above every stored key; surviving links keep theirs.
     """
-    kept = links.join(dirty_ids, "permit_id", "left_anti")
-    fresh = explode_parcel_list(permits_after.join(dirty_ids, "permit_id", "left_semi"))
+    kept = of_permits(links, dirty, "left_anti")
+    fresh = explode_parcel_list(of_permits(permits_after, dirty))
     fresh = unique_keys(fresh, base_sk).select(
         "sk", "permit_id", "permit_name", "parcel_ref", F.lit(None).cast("string").alias("cadastre_id")
     )
     return kept.select("sk", "permit_id", "permit_name", "parcel_ref", "cadastre_id").unionByName(fresh)
 
 
-def replace_rows(table: DataFrame, fresh: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """Rows of ``table`` whose ``on`` is not in ``keys``, plus ``fresh``."""
-    return table.join(keys, on, "left_anti").unionByName(fresh.select(*table.columns))
+def replace_rows(table: DataFrame, fresh: DataFrame, permits: DataFrame) -> DataFrame:
+    """Rows of ``table`` that belong to none of ``permits``, plus ``fresh``."""
+    return of_permits(table, permits, "left_anti").unionByName(fresh.select(*table.columns))

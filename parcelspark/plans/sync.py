@@ -72,8 +72,14 @@ class RunStore:
         return (nums[-1] + 1) if nums else 0
 
     def run_counts(self, spark: SparkSession) -> DataFrame:
-        """Run figures of every complete run, one row per run (read from the run folders)."""
-        paths = [os.path.join(self.run_dir(n), "counts") for n in self.complete_runs(spark)]
+        """Run figures of every complete run that led to the latest one (read from the run folders)."""
+        runs = self.complete_runs(spark)
+        last = self.manifest(spark, runs[-1]).get("applied") if runs else None
+        if last:
+            applied = {n: self.manifest(spark, n).get("applied") for n in runs}
+            led = {len(a): n for n, a in applied.items() if a and a == last[: len(a)]}
+            runs = sorted(led.values())
+        paths = [os.path.join(self.run_dir(n), "counts") for n in runs]
         return spark.read.parquet(*paths)
 
     def manifest(self, spark: SparkSession, n: int) -> dict:
@@ -82,9 +88,10 @@ class RunStore:
     def latest(self, spark: SparkSession) -> Snapshot | None:
         """The last complete run, or None before the first one."""
         done = self.complete_runs(spark)
-        if not done:
-            return None
-        n = done[-1]
+        return self.snapshot(spark, done[-1]) if done else None
+
+    def snapshot(self, spark: SparkSession, n: int) -> Snapshot:
+        """The tables after complete run ``n``."""
         d = self.run_dir(n)
         return Snapshot(
             spark.read.parquet(os.path.join(d, "permits")),
@@ -104,6 +111,24 @@ def current_snapshot(spark: SparkSession, store: RunStore, permits: DataFrame, l
     return store.latest(spark) or base_snapshot(permits, links, archive)
 
 
+def pending_scans(
+    spark: SparkSession, store: RunStore, scans: DataFrame, base: Callable[[], Snapshot]
+) -> tuple[Snapshot, list[tuple[int, list]]]:
+    """Where to go on, and the (scan_id, order key) of every complete scan to apply from there, in request order.
+
+    ``scans`` has scan_id, first_requested_at and complete. Each run records which scans led to it. The
+    newest run that applied exactly the first of the scans complete by now is the start. So if a scan finishes after a
+    later one was applied, it and all later ones are applied again on the run before it.
+    """
+    rows = scans.where("complete").orderBy("first_requested_at", "scan_id").collect()
+    keys = [[r["first_requested_at"].isoformat(), int(r["scan_id"])] for r in rows]
+    for n in reversed(store.complete_runs(spark)):
+        applied = store.manifest(spark, n).get("applied")
+        if applied and applied == keys[: len(applied)]:
+            return store.snapshot(spark, n), [(k[1], k) for k in keys[len(applied) :]]
+    return base(), [(k[1], k) for k in keys]
+
+
 def _max(df: DataFrame, col: str) -> int:
     v = df.agg(F.max(col)).collect()[0][0]
     return int(v) if v is not None else 0
@@ -128,6 +153,10 @@ def sync_scan(
     stream do for many scans at once) and only the staging table is replaced here.
     """
     batch = staged_batch or FI.stage_scans(spark, pages.where(F.col("scan_id") == scan_id), store.feed, require=[scan_id])
+    if strict:
+        clashes = M.conflicts(M.match_staged(base.permits, FI.staged_records(spark, batch, scan_id))).count()
+        if clashes:
+            raise ConflictError(f"scan {scan_id}: {clashes} staged ids are stored under other names")
     staged = FI.publish_staging(spark, store.feed, batch, scan_id)
     n = store.next_run(spark)
     d = store.run_dir(n)
@@ -149,11 +178,8 @@ def sync_scan(
         F.coalesce(F.sum(F.when(F.col("action") == M.UPDATE, F.size("changed_ids"))), F.lit(0)).alias("changed"),
     ).collect()[0].asDict()
     figures.update(fed)
-    if strict and figures["conflicts"]:
-        raise ConflictError(f"scan {scan_id}: {figures['conflicts']} staged ids are stored under other names")
 
     dirty = M.dirty_set(matched)
-    dirty_ids = dirty.select("permit_id").distinct()
     max_sk = base.manifest.get("max_permit_sk") if base.manifest else None
     max_sk = _max(base.permits, "sk") if max_sk is None else max_sk
     max_link_sk = base.manifest.get("max_link_sk") if base.manifest else None
@@ -166,10 +192,10 @@ def sync_scan(
 
     has_dirty = (figures["new"] + figures["changed"]) > 0
     if has_dirty:
-        links_after = M.rebuild_links(base.links, permits_after, dirty_ids, max_link_sk)
+        links_after = M.rebuild_links(base.links, permits_after, dirty, max_link_sk)
         links_after = M.backfill_cadastre_ids(links_after, parcels)
-        rebuilt = FPR.build_footprints(permits_after.join(dirty_ids, "permit_id", "left_semi"), archive)
-        footprints_after = M.replace_rows(base.footprints, rebuilt, dirty_ids, "permit_id")
+        rebuilt = FPR.build_footprints(M.of_permits(permits_after, dirty), archive)
+        footprints_after = M.replace_rows(base.footprints, rebuilt, dirty)
     else:
         links_after = base.links
         footprints_after = base.footprints
@@ -191,6 +217,7 @@ def sync_scan(
     new_link_max = links_written.agg(F.max("sk")).collect()[0][0] if has_dirty else max_link_sk
     manifest = {
         "run": n, "scan_id": int(scan_id), "order": order_key, "cursor": cursor,
+        "applied": [*((base.manifest or {}).get("applied") or []), order_key] if order_key else None,
         "max_permit_sk": int(max_sk + figures["new"]), "max_link_sk": int(new_link_max or 0),
         **{k: int(v) for k, v in figures.items()},
     }

@@ -10,23 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
 from parcelspark.schemas import FEED_KEYS, FEED_RECORD
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Landed pages spread over the cluster's cores before JSON work.
-
-    A few large page files read as few splits (a row group is never split), which would parse every
-    body in one task; fewer input splits than cores are spread round-robin first.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
 def good_fetches(pages: DataFrame) -> DataFrame:
     """Fetches with status 200, a JSON content type and a body that is a JSON array.
 
@@ -34,7 +22,7 @@ def good_fetches(pages: DataFrame) -> DataFrame:
     """
     n = F.json_array_length(F.col("body"))
     return (
-        spread(pages).where(
+        pages.where(
             (F.col("http_status") == 200)
             & F.lower(F.col("content_type")).startswith("application/json")
         )
@@ -107,16 +95,18 @@ def decode_pages(pages: DataFrame, plan: DataFrame | None = None) -> DataFrame:
     """One row per record of the read pages: scan_id, seq, requested_at and the 24 feed keys.
 
     ``seq = page_no * page_limit + position``. Strings are kept verbatim, numbers as their JSON text,
-    JSON null and absent keys as NULL; unknown keys are dropped. ``plan`` is a precomputed
+    JSON null and absent keys as NULL; unknown keys are dropped. An element that is no object gives a row of NULLs. ``plan`` is a precomputed
     ``page_plan`` of the same pages.
     """
     plan = (plan if plan is not None else page_plan(pages)).select(
         "fetch_id", "scan_id", "page_no", "page_limit", "requested_at"
     )
-    bodies = spread(pages.select("fetch_id", "body"))
+    # The join needs this partitioning anyway; it also spreads a few large page files over the cluster.
+    bodies = pages.select("fetch_id", "body").repartition("fetch_id")
+    records = F.transform(F.from_json(F.col("body"), ArrayType(StringType())), lambda r: F.from_json(r, FEED_RECORD))
     parsed = plan.join(bodies, "fetch_id").select(
         "scan_id", "page_no", "page_limit", "requested_at",
-        F.posexplode(F.from_json(F.col("body"), ArrayType(FEED_RECORD))).alias("pos", "rec"),
+        F.posexplode(records).alias("pos", "rec"),
     )
     return parsed.select(
         "scan_id",

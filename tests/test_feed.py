@@ -75,3 +75,12 @@ def test_trailing_line_break_is_malformed(spark):
     classified = N.classify(FP.decode_pages(pages))
     assert {r["seq"]: r["field"] for r in N.rejected(classified).collect()} == {0: "IdDossier", 1: "DateDepot"}
     assert [r["filed_on"] for r in N.accepted(classified).collect()] == [dt.date(2024, 1, 2)]
+
+
+def test_elements_that_are_no_objects_keep_their_row(spark):
+    # Deliberately odd page: a number, a text and a null between two records.
+    body = '[{"IdDossier": 1}, 7, "x", null, {"IdDossier": 2}]'
+    pages = spark.createDataFrame([page(1, 1, 0, 10, None, body=body)], FEED_PAGES)
+    rows = {r["seq"]: r["IdDossier"] for r in FP.decode_pages(pages).collect()}
+    assert rows == {0: "1", 1: None, 2: None, 3: None, 4: "2"}
+    assert FP.scan_status(pages).first()["records"] == 5

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parcelspark.jobs import streams
 from parcelspark.jobs import sync as J
 from parcelspark.operators import footprints as FPR
+from parcelspark.operators.merge import assign_keys
 from parcelspark.plans import sync as S
 from parcelspark.schemas import FEED_PAGES
 from tests.fixtures import page, record, square_archive, stored_permit, write_tables
@@ -78,6 +79,55 @@ def test_replay_changes_nothing_and_strict_fails(spark, root, tmp_path):
     assert S.RunStore(str(tmp_path / "strict")).latest(spark) is None
 
 
+def test_strict_mode_writes_no_run_or_staging(spark, root, tmp_path):
+    inp, store = J.Inputs(spark, root), S.RunStore(str(tmp_path / "strict-first"))
+    with pytest.raises(S.ConflictError):
+        S.sync_scan(spark, store, inp.pages, 1, inp.base(), inp.parcels, inp.archive, strict=True)
+    assert store.next_run(spark) == 0 and store.feed.current_staging(spark) is None
+
+
+def test_scan_that_finishes_late_is_applied_in_request_order(spark, tmp_path):
+    first = [record(30, "PC-L1", "R1"), record(31, "PC-L2", "R3")]
+    early = [page(1, 1, 0, 2, first), page(3, 2, 0, 10, [record(30, "PC-L1", "R4")])]
+    late = [page(2, 1, 1, 2, [record(32, "PC-L3", "R4")], minutes=90)]
+    before = write_tables(spark, str(tmp_path / "before"), early, archive=square_archive())
+    after = write_tables(spark, str(tmp_path / "after"), early + late, archive=square_archive())
+    columns = ["sk", "permit_id", "permit_name", "parcel_list"]
+    fresh = sorted(J.catch_up(spark, after).latest(spark).permits.select(*columns).collect())
+    assert len(fresh) == 3
+
+    store = J.catch_up(spark, before, S.RunStore(str(tmp_path / "restarted")))
+    assert store.latest(spark).permits.count() == 1
+    assert sorted(J.catch_up(spark, after, store).latest(spark).permits.select(*columns).collect()) == fresh
+    assert [r["scan_id"] for r in store.run_counts(spark).orderBy("scan_id").collect()] == [1, 2]
+
+    folder = tmp_path / "arriving" / "feed_pages.parquet"
+    root = write_tables(spark, str(tmp_path / "arriving"), early, archive=square_archive())
+    stream = streams.run_sync_stream(spark, root, S.RunStore(str(tmp_path / "streamed")))
+    spark.createDataFrame(late, FEED_PAGES).write.mode("append").parquet(str(folder))
+    stream = streams.run_sync_stream(spark, root, stream)
+    assert sorted(stream.latest(spark).permits.select(*columns).collect()) == fresh
+
+
+def test_changed_permit_without_id(spark, tmp_path):
+    stored = [stored_permit(1, None, "PC-A", "R1"), stored_permit(2, None, "PC-B", "R4")]
+    links = [(1, None, "PC-A", "R1", None), (2, None, "PC-B", "R4", None)]
+    feed = [page(1, 1, 0, 10, [record(10, "PC-A", "R3")])]
+    root = write_tables(spark, str(tmp_path / "tables"), feed, stored, links, square_archive())
+    assert [tuple(r) for r in J.scan_dirty_set(spark, root, 1).collect()] == [(None, "PC-A", "changed")]
+    assert J.sync_run_counts(spark, root, 1).first()["changed"] == 1
+    snap = J.run_one(spark, root, 1)
+    assert {(r["permit_name"], r["parcel_ref"]) for r in snap.links.collect()} == {("PC-A", "R3"), ("PC-B", "R4")}
+    full = FPR.build_footprints(snap.permits, J.Inputs(spark, root).archive).drop("geom")
+    assert sorted(snap.footprints.drop("geom").collect(), key=str) == sorted(full.collect(), key=str)
+
+
+def test_keys_are_dense_over_many_partitions(spark):
+    rows = spark.range(1_000_000).select((F.col("id") * 7919 % 1_000_003).alias("permit_id"))
+    keys = assign_keys(rows, ["permit_id"], 50, parts=13)
+    assert keys.agg(F.min("sk"), F.max("sk"), F.countDistinct("sk")).first()[0:3] == (51, 1_000_050, 1_000_000)
+
+
 def test_stopped_run_stays_invisible(spark, root):
     got = J.sync_restart_after_failure(spark, root, 1)
     plain = J.incremental_sync(spark, root, 1).select(*got.columns)
