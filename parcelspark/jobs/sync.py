@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelspark.functions import geometry as G
+from parcelspark.operators import feed_history as H
 from parcelspark.operators import footprints as FPR
 from parcelspark.operators import merge as M
 from parcelspark.operators import normalize as N
 from parcelspark.plans import feed_import as FI
 from parcelspark.plans import sync as S
-from parcelspark.schemas import PERMIT_FIELDS
+from parcelspark.schemas import FEED_PAGES, PERMIT_FIELDS
 from parcelspark.session import scratch_path
 from parcelspark.sources import feed_pages as FP
-from parcelspark.sources.tables import read_table
+from parcelspark.sources.tables import read_table, table_path
 from parcelspark.jobs.feed import DECODED_RECORDS_SQL as FEED_DECODED_SQL
 from parcelspark.jobs.feed import FIRST_WINS_SQL as FEED_FIRST_WINS_SQL
 from parcelspark.jobs.feed import REJECTED_RECORDS_SQL as FEED_REJECTED_SQL
@@ -81,6 +82,17 @@ def scan_dirty_set(spark: SparkSession, root: str, scan_id: int | None = None) -
     return M.dirty_set(_matched(inp, inp.scan(scan_id)))
 
 
+def permit_parcel_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per permit and scan, the parcel refs added to and dropped from its parcel list.
+
+    Reads the landed pages and those of later landings as one feed; broken scans are left out.
+    """
+    later = spark.read.schema(FEED_PAGES).parquet(table_path(root, "feed_landings"))
+    pages = read_table(spark, root, "feed_pages").unionByName(later)
+    batch = FI.stage_scans(spark, pages, FI.FeedStore(scratch_path(spark, "parcel-changes")))
+    return H.parcel_list_changes(read_table(spark, root, "permit_store"), FI.all_staged_records(spark, batch), FP.scan_order(pages))
+
+
 def permit_upsert_conflicts(spark: SparkSession, root: str, scan_id: int | None = None) -> DataFrame:
     """Staged permits reusing a stored id under a new name."""
     inp = Inputs(spark, root)

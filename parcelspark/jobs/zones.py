@@ -63,7 +63,7 @@ def municipality_zone_coverage(spark: SparkSession, root: str) -> DataFrame:
 def parcels_in_zone_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per zone shape: current parcels it covers with positive area, and the parcel area inside it."""
     zones = _t(spark, root, "zone_polygons")
-    rows = SJ.overlay(SJ.Side(_t(spark, root, "parcels"), "sk"), SJ.Side(zones, "sk")).where(F.col("area") > 0)
+    rows = SJ.overlay_rows(SJ.Side(_t(spark, root, "parcels"), "sk"), SJ.Side(zones, "sk")).where(F.col("area") > 0)
     per_zone = rows.groupBy("pk_b").agg(
         F.countDistinct("pk_a").alias("parcels"), F.sum("area").alias("covered_area")
     )
@@ -75,6 +75,14 @@ def parcels_in_zone_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def zone_overlap_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of zone shapes of different type codes that overlap, with the shared area."""
+    path = scratch_path(spark, "coded-zones")
+    coded = _coded_shapes(spark, root)
+    coded.write.parquet(path)
+    return Z.overlap_conflicts(spark.read.schema(coded.schema).parquet(path))
+
+
 def permit_zone_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Zone type codes each permit footprint falls in, with area and share of the footprint."""
     return Z.exposure(_footprints(spark, root), _coded_shapes(spark, root))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelspark.functions.parcels import parcel_refs
+
 
 def latest_record(records: DataFrame) -> DataFrame:
     """Per permit_id the record with the greatest (modified_on, requested_at, seq)."""
@@ -38,6 +40,31 @@ def state_as_of(stored: DataFrame, records: DataFrame, as_of) -> DataFrame:
     )
 
 
+def parcel_list_changes(stored: DataFrame, records: DataFrame, order: DataFrame) -> DataFrame:
+    """(scan_id, permit_name, parcel_ref, change): refs 'added' to or 'dropped' from a permit's list by each scan.
+
+    ``records`` has each permit name at most once per scan. A list is compared with that of the latest
+    earlier scan naming the permit, else with the stored one (smallest sk). A permit seen for the first
+    time gives no row. ``order`` is (scan_id, first_requested_at).
+    """
+    refs = F.coalesce(parcel_refs(F.col("parcel_list")), F.array().cast("array<string>")).alias("refs")
+    first = stored.groupBy("permit_name").agg(F.min(F.struct("sk", "parcel_list"))["parcel_list"].alias("parcel_list"))
+    old = first.select(
+        "permit_name", F.lit(None).cast("bigint").alias("scan_id"), F.lit(None).cast("timestamp").alias("first_requested_at"), refs
+    )
+    new = records.join(order, "scan_id").select("permit_name", F.col("scan_id").cast("bigint"), "first_requested_at", refs)
+    w = Window.partitionBy("permit_name").orderBy(
+        F.col("first_requested_at").asc_nulls_first(), F.col("scan_id").asc_nulls_first()
+    )
+    seen = old.unionByName(new).withColumn("before", F.lag("refs").over(w)).where("scan_id IS NOT NULL AND before IS NOT NULL")
+
+    def named(items, change: str):
+        return F.transform(items, lambda x: F.struct(x.alias("parcel_ref"), F.lit(change).alias("change")))
+
+    changes = F.concat(named(F.array_except("refs", "before"), "added"), named(F.array_except("before", "refs"), "dropped"))
+    return seen.select("scan_id", "permit_name", F.inline(changes))
+
+
 def late_records(records: DataFrame, order: DataFrame) -> DataFrame:
     """Records older than the newest modified_on an earlier scan delivered for the same permit.
 

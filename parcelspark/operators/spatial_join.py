@@ -97,12 +97,30 @@ def candidate_pairs(a: DataFrame, b: DataFrame, cell: float) -> DataFrame:
     return ca.join(cb, ["cx", "cy"]).where(meet & (ref_x == F.col("cx")) & (ref_y == F.col("cy"))).select("pk_a", "pk_b")
 
 
-def spatial_pairs(a: Side, b: Side, cell: float | None = None) -> DataFrame:
-    """(pk_a, pk_b, geom_a, geom_b) for box-meeting pairs of valid shapes, geometries joined back."""
+def _meeting(pairs: DataFrame, a: Side, b: Side, condition: str) -> DataFrame:
+    """Key pairs whose input rows, named ``a`` and ``b``, fulfil the SQL ``condition``."""
+    ra = a.df.select([F.col(c).alias(c) for c in a.df.columns]).alias("a")
+    rb = b.df.select([F.col(c).alias(c) for c in b.df.columns]).alias("b")
+    return (
+        pairs.alias("p")
+        .join(ra, F.col("p.pk_a") == F.col(f"a.{a.key}"))
+        .join(rb, F.col("p.pk_b") == F.col(f"b.{b.key}"))
+        .where(F.coalesce(F.expr(condition), F.lit(False)))
+        .select("p.pk_a", "p.pk_b")
+    )
+
+
+def spatial_pairs(a: Side, b: Side, cell: float | None = None, condition: str | None = None) -> DataFrame:
+    """(pk_a, pk_b, geom_a, geom_b) for box-meeting pairs of valid shapes that fulfil ``condition``.
+
+    Geometries are joined back last, so pairs that the condition drops never carry one.
+    """
     G.use(a.df.sparkSession)
     sa, sb = shapes(a, "a"), shapes(b, "b")
     cell = cell or choose_cell_size(a.df, b.df, a.geom, b.geom)
     pairs = candidate_pairs(sa, sb, cell)
+    if condition:
+        pairs = _meeting(pairs, a, b, condition)
     # Only valid shapes reach the cells, so the geometry is joined back without another test.
     ga = a.df.select(F.col(a.key).alias("pk_a"), F.col(a.geom).alias("geom_a"))
     gb = b.df.select(F.col(b.key).alias("pk_b"), F.col(b.geom).alias("geom_b"))
@@ -115,6 +133,23 @@ def intersecting_pairs(a: Side, b: Side, cell: float | None = None) -> DataFrame
     return p.where(F.col("r.intersects")).select("pk_a", "pk_b", F.col("r.touch_only").alias("touch_only"))
 
 
+def _clipped(pairs: DataFrame, with_geometry: bool = False) -> DataFrame:
+    """Measures of the intersection of every pair that has one."""
+    cols = [
+        "pk_a", "pk_b", F.col("r.area").alias("area"), F.col("r.perimeter").alias("perimeter"),
+        F.col("r.parts").alias("parts"),
+    ]
+    if with_geometry:
+        cols.append(G.intersection(F.col("geom_a"), F.col("geom_b")).alias("geom"))
+    r = G.pair(F.col("geom_a"), F.col("geom_b"))
+    return pairs.select("pk_a", "pk_b", "geom_a", "geom_b", r.alias("r")).where(F.col("r.intersects")).select(*cols)
+
+
+def overlay_rows(a: Side, b: Side, condition: str | None = None, cell: float | None = None) -> DataFrame:
+    """The rows of ``overlay`` in no order, for plans that aggregate or join them."""
+    return _clipped(spatial_pairs(a, b, cell, condition))
+
+
 def overlay(
     a: Side,
     b: Side,
@@ -130,32 +165,14 @@ def overlay(
     only those rows are clipped. Measures describe the polygonal part of the intersection and are 0
     for shapes that only touch.
     """
-    pairs = spatial_pairs(a, b, cell)
-    if condition:
-        ra = a.df.select([F.col(c).alias(c) for c in a.df.columns]).alias("a")
-        rb = b.df.select([F.col(c).alias(c) for c in b.df.columns]).alias("b")
-        pairs = (
-            pairs.alias("p")
-            .join(ra, F.col("p.pk_a") == F.col(f"a.{a.key}"))
-            .join(rb, F.col("p.pk_b") == F.col(f"b.{b.key}"))
-            .where(F.coalesce(F.expr(condition), F.lit(False)))
-            .select("p.pk_a", "p.pk_b", "p.geom_a", "p.geom_b")
-        )
-    r = G.pair(F.col("geom_a"), F.col("geom_b"))
+    pairs = spatial_pairs(a, b, cell, condition)
     if limit is not None:
         pairs = (
             pairs.where(G.intersects(F.col("geom_a"), F.col("geom_b")))
             .orderBy("pk_a", "pk_b")
             .limit(int(limit))
         )
-    cols = [
-        "pk_a", "pk_b", F.col("r.area").alias("area"), F.col("r.perimeter").alias("perimeter"),
-        F.col("r.parts").alias("parts"),
-    ]
-    if with_geometry:
-        cols.append(G.intersection(F.col("geom_a"), F.col("geom_b")).alias("geom"))
-    out = pairs.select("pk_a", "pk_b", "geom_a", "geom_b", r.alias("r")).where(F.col("r.intersects")).select(*cols)
-    return out.orderBy("pk_a", "pk_b")
+    return _clipped(pairs, with_geometry).orderBy("pk_a", "pk_b")
 
 
 def overlay_tables(

@@ -35,6 +35,19 @@ def coded_zone_shapes(zone_polygons: DataFrame, zone_catalog: DataFrame) -> Data
     )
 
 
+def overlap_conflicts(coded: DataFrame) -> DataFrame:
+    """(sk_a, sk_b, code_a, code_b, area): shapes of different type codes that share land, each pair once.
+
+    Shapes without a code take no part, and shapes that only touch are no conflict.
+    """
+    side = SJ.Side(coded, "sk")
+    shared = SJ.overlay_rows(side, side, "a.sk < b.sk AND a.zone_type_code <> b.zone_type_code").where("area > 0")
+    for p in ("a", "b"):
+        codes = coded.select(F.col("sk").alias(f"pk_{p}"), F.col("zone_type_code").alias(f"code_{p}"))
+        shared = shared.join(codes, f"pk_{p}")
+    return shared.select(F.col("pk_a").alias("sk_a"), F.col("pk_b").alias("sk_b"), "code_a", "code_b", "area")
+
+
 def clipped_pieces(a: SJ.Side, b: SJ.Side) -> DataFrame:
     """(pk_a, pk_b, piece, area) for pairs whose intersection has positive area."""
     pairs = SJ.spatial_pairs(a, b)

@@ -133,9 +133,14 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def all_staged_records(spark: SparkSession, batch: str) -> DataFrame:
+    """The first-wins records of every scan of a staged batch."""
+    return _read(spark, os.path.join(batch, "staged"))
+
+
 def staged_records(spark: SparkSession, batch: str, scan_id: int) -> DataFrame:
     """The first-wins records of one scan of a staged batch (scan_id dropped)."""
-    return _read(spark, os.path.join(batch, "staged")).where(F.col("scan_id") == scan_id).drop("scan_id")
+    return all_staged_records(spark, batch).where(F.col("scan_id") == scan_id).drop("scan_id")
 
 
 def fed_counts(spark: SparkSession, batch: str, scan_id: int) -> dict:

@@ -52,6 +52,18 @@ def test_coverage_unions_overlaps_once(frames):
     assert got == {("00001", "Z"): (30.0, 0.3), ("00002", "Z"): (30.0, 0.3), ("00002", None): (4.0, 0.04)}
 
 
+def test_conflicts_are_overlaps_of_different_codes(spark):
+    G.use(spark)
+    rows = [
+        (1, "Z", rect(0, 0, 10, 10)), (2, "S", rect(5, 5, 15, 15)), (3, "Z", rect(6, 6, 8, 8)),
+        (4, "z", rect(10, 0, 12, 3)), (5, None, rect(0, 0, 20, 20)), (6, "S", rect(-1000, -1000, 1, 1)),
+    ]
+    coded = spark.createDataFrame(rows, "sk long, zone_type_code string, geom binary")
+    got = sorted(tuple(r) for r in Z.overlap_conflicts(coded).collect())
+    # 1 and 4 only touch; 1 and 3 share a code; 5 has none
+    assert got == [(1, 2, "Z", "S", 25.0), (1, 6, "Z", "S", 1.0), (2, 3, "S", "Z", 4.0)]
+
+
 def test_dissolve_zones(frames):
     _, zones, _ = frames
     got = {r["zone_id"]: (r["shapes"], r["area"], r["parts"]) for r in Z.dissolve_zones(zones).collect()}
