@@ -19,8 +19,10 @@ from parcelspark.llm.words import Words
 LONGEST = 64
 #: Longest piece used, in bytes, with the marker.
 LONGEST_PIECE = 20
-#: Words handled at once.
-BATCH = 20_000
+#: Words handled at once: few enough for their numbers to stay in a processor's cache.
+BATCH = 4000
+#: Words whose scores a scorer remembers; when there are more, it starts anew with the latest ones.
+REMEMBERED = 2_000_000
 #: Documents' worth of earlier belief in the vocabulary's own scores, in pieces.
 PRIOR_PIECES = 2_000.0
 
@@ -203,9 +205,31 @@ def piece_counts(pieces: Pieces, weights: np.ndarray, data: np.ndarray, starts:
     return found
 
 
-def text_scores(pieces: Pieces, weights: np.ndarray, words: Words) -> np.ndarray:
-    """Natural-log probability of every text as the sum over its words; a column per model."""
-    units = distinct_words(words)
-    scores = word_scores(pieces, weights, words.data, units.starts, units.ends)[units.number]
-    total = np.concatenate([np.zeros((1, weights.shape[1])), np.cumsum(scores, axis=0)])
-    return total[units.first[1:]] - total[units.first[:-1]]
+class TextScorer:
+    """Natural-log probabilities of texts under fixed weights; scores of words are remembered from call to call."""
+
+    def __init__(self, pieces: Pieces, weights: np.ndarray, most: int = REMEMBERED) -> None:
+        self.pieces, self.weights, self.most = pieces, weights, most
+        self.hashes, self.scores = np.empty(0, np.uint64), np.empty((0, weights.shape[1]))
+
+    def _words(self, data: np.ndarray, units: Units) -> np.ndarray:
+        at = np.searchsorted(self.hashes, units.hashes)
+        new = np.ones(len(at), dtype=bool)
+        inside = at < len(self.hashes)
+        new[inside] = self.hashes[at[inside]] != units.hashes[inside]
+        scores = np.empty((len(at), self.weights.shape[1]))
+        scores[~new] = self.scores[at[~new]]
+        scores[new] = word_scores(self.pieces, self.weights, data, units.starts[new], units.ends[new])
+        if len(self.hashes) + new.sum() <= self.most:
+            self.hashes = np.insert(self.hashes, at[new], units.hashes[new])
+            self.scores = np.insert(self.scores, at[new], scores[new], axis=0)
+        elif len(units.hashes) <= self.most:
+            self.hashes, self.scores = units.hashes, scores
+        return scores
+
+    def texts(self, words: Words) -> np.ndarray:
+        """Sum over the words of every text; a column per model."""
+        units = distinct_words(words)
+        scores = self._words(words.data, units)[units.number]
+        total = np.concatenate([np.zeros((1, self.weights.shape[1])), np.cumsum(scores, axis=0)])
+        return total[units.first[1:]] - total[units.first[:-1]]

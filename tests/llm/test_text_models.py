@@ -1,5 +1,6 @@
 """Source mix, token lengths, surrogates, quality, languages and likelihood on small made-up rows."""
 
+import pyarrow as pa
 import math
 import os
 import re
@@ -110,3 +111,20 @@ def test_likelihood_counts(docs, pieces):
         assert (r["held_out"], r["n_tokens"], r["train_tokens"]) == (not learn[r["doc_id"]], len(ws), total)
         assert r["n_known"] == sum(counts[w] > 0 for w in ws) and r["base_score"] == pytest.approx(base)
         assert r["score"] < 0
+
+
+def test_remembered_words_do_not_change_scores():
+    """Made-up texts scored in parts, with room for all words, for a few and for none, give the same."""
+    import numpy as np
+
+    from parcelspark.llm.lattice import TextScorer
+    from parcelspark.llm.queries import _pieces
+    from parcelspark.llm.words import split_words
+
+    parts = [pa.array(x) for x in (["one two two", "", None], ["two three", "éé " * 40 + "one"], ["x" * 200, "four one"])]
+    pieces = _pieces()
+    found = [
+        np.concatenate([scorer.texts(split_words(p)) for p in parts])
+        for scorer in (TextScorer(pieces, pieces.uniform, most) for most in (1000, 3, 0))
+    ]
+    assert np.allclose(found[0], found[1]) and np.allclose(found[0], found[2]) and found[0][1] == 0
