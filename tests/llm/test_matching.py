@@ -88,6 +88,24 @@ def test_repeated_passages_keep_their_first_place(spark):
     assert got == {1: (rows[0][1], 0), 2: (f"{own[1]}\n{own[2]}", 7), 3: ("", 7), 4: (own[3], 0), 5: (None, 0), 6: ("", 0), 7: ("Ä. B. C. D.", 0), 8: ("Ä. B. C. D.", 0)}
 
 
+@pytest.mark.parametrize("before", [1, 8, 13])
+def test_repeats_in_mid_sentence_go(spark, before):
+    """Made-up words without any sentence end: 51 of them repeat after another beginning, and with one word dropped."""
+    import random
+
+    pick = random.Random(before)
+    passage = [f"w{pick.randrange(10**6)}" for _ in range(102)]
+    own = [[f"o{i}x{k}" for k in range(before + 5 * i)] for i in range(5)]
+    rows = [
+        (1, " ".join([*own[0], *passage, *own[1]])), (2, " ".join([*own[2], *passage[:51], *own[3]])),
+        (3, " ".join([*own[4], *passage[:50], *passage[51:]])),
+    ]
+    got = {r["doc_id"]: r["text"].split() for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1] == rows[0][1].split()
+    assert len(set(passage) & set(got[2])) <= 26 and {*own[2], *own[3]} <= set(got[2])
+    assert len(set(passage) & set(got[3])) <= 51 and set(own[4]) <= set(got[3])
+
+
 def test_embedding_groups(spark):
     random = np.random.default_rng(4)
     base = random.normal(size=(40, 16))
