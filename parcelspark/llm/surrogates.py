@@ -5,6 +5,7 @@ vowels vowels, capitals capitals, in the same script. So no table of replacement
 values get equal surrogates in every document, different values different ones, and no value
 stays itself. Where a surrogate falls outside its class (a card number that gains or loses its check
 digit, a made-up name that is a listed one), the map is applied again, which keeps it one-to-one.
+A person is recognised by a title; the parts of the name are then replaced all over the text.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ PATTERNS = {
 }
 _FIND = re.compile("|".join(f"(?P<{k}>{v})" for k, v in PATTERNS.items()))
 _HEX = re.compile("[0-9a-fA-F]+")
+_LETTERS = re.compile(r"[^\W\d_]+")
+_WORD = re.compile(r"(?<!\w)[^\W\d_]+(?:[-'’][^\W\d_]+)?(?!\w)")
 #: A text without any of these holds none of the types.
 _HINT = re.compile(rf"@|\d[\d .()-]{{6}}|(?i:token|secret|passw|key)|\b(?:{_TITLES_MALE}|{_TITLES_FEMALE})\b")
 
@@ -123,7 +126,7 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     if kind == "social":
         return _digits(value, lambda d: disguise(d, own))
     if kind == "person":
-        return re.sub(r"[^\W\d_]+", lambda m: _name(m[0], own), value)
+        return _LETTERS.sub(lambda m: _name(m[0], own), value)
     if _HEX.fullmatch(value):
         new = f"{permute(int(value, 16), 16 ** len(value), own):0{len(value)}x}"
         return new.upper() if value.isupper() else new
@@ -138,21 +141,39 @@ def _name(word: str, key: bytes) -> str:
     return disguise(word, key, lambda x: x.capitalize() not in MALE and x.capitalize() not in FEMALE)
 
 
+def _name_parts(name: str) -> set[str]:
+    """Upper-case words of a name, and the parts of double ones; a single letter, as in Miller's, is no part."""
+    return {w.upper() for w in [*name.split(), *_LETTERS.findall(name)] if len(w) > 1}
+
+
 def replace_private(text: str | None, key: bytes) -> tuple[str | None, int]:
-    """`text` with surrogates, and how many values were replaced."""
+    """`text` with surrogates, and how many values were replaced.
+
+    Names found by a title are also replaced where they stand without one, before or after, unless in small letters.
+    """
     if not text or not _HINT.search(text):
         return text, 0
-    count = 0
-
-    def change(match: re.Match[str]) -> str:
-        nonlocal count
-        count += 1
+    found, names, count = [], set(), 0
+    for match in _FIND.finditer(text):
         kind = next(k for k in PATTERNS if match[k] is not None)
-        name = f"{kind}_value" if f"{kind}_value" in match.re.groupindex else kind
-        a, b = (x - match.start() for x in match.span(name))
-        return match[0][:a] + surrogate(kind, match[name], key) + match[0][b:]
+        a, b = match.span(f"{kind}_value" if f"{kind}_value" in match.re.groupindex else kind)
+        found.append((match.start(), match.end(), text[match.start() : a] + surrogate(kind, text[a:b], key) + text[b : match.end()]))
+        if kind == "person":
+            names |= _name_parts(text[a:b])
 
-    return _FIND.sub(change, text), count
+    def mention(match: re.Match[str]) -> str:
+        nonlocal count
+        word = match[0]
+        if word.upper() in names and not word[0].islower():
+            count += 1
+            return surrogate("person", word, key)
+        return _LETTERS.sub(mention, word) if not word.isalpha() else word
+
+    out, at = [], 0
+    for start, end, new in [*found, (len(text), len(text), "")]:
+        out += [_WORD.sub(mention, text[at:start]) if names else text[at:start], new]
+        at = end
+    return "".join(out), len(found) + count
 
 
 def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:

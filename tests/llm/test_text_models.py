@@ -82,6 +82,19 @@ def test_surrogates_keep_format_and_identity(spark):
     assert [tuple(r) for r in surrogates.with_surrogates(rows, b"key").orderBy("doc_id").collect()] == [(1, text, 6), (2, None, 0), (3, "", 0)]
 
 
+def test_names_without_title_get_the_same_surrogates():
+    """The people are made up for the test."""
+    text = "Miller came. Mrs. Anna Miller and Mr. Sean Meyer-Lund left; Anna Miller said: MILLER's miller, Millers, Anna-Lena, Meyer-Lund, Lund."
+    got, count = surrogates.replace_private(text, b"key")
+    anna, miller, sean, meyer, lund = re.search(r"Mrs\. (\w+) (\w+) and Mr\. (\w+) (\w+)-(\w+) left", got).groups()
+    assert not {anna, miller, sean, meyer, lund} & {"Anna", "Miller", "Sean", "Meyer", "Lund"}
+    assert got == (
+        f"{miller} came. Mrs. {anna} {miller} and Mr. {sean} {meyer}-{lund} left; {anna} {miller} said: "
+        f"{miller.upper()}'s miller, Millers, {anna}-Lena, {meyer}-{lund}, {lund}."
+    )
+    assert count == 9
+
+
 def test_quality_rules_tell_noise(spark, docs):
     noisy = docs.where("doc_id % 2 = 1 and doc_id < 120").withColumn("text", F.regexp_replace("text", " ", " ### "))
     mixed = noisy.unionByName(docs.where("doc_id % 2 = 0 or doc_id >= 120"))
