@@ -6,13 +6,14 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from parcelspark.llm import quality, surrogates
-from parcelspark.llm.language_id import language_report
-from parcelspark.llm.lattice import read_pieces
+from parcelspark.llm import quality, surrogates, text_likelihood
+from parcelspark.llm.language_id import fit_languages, language_report
+from parcelspark.llm.lattice import read_pieces, word_scores
 from parcelspark.llm.source_mix import mix_report, mix_sources
 from parcelspark.llm.text_likelihood import likelihood_report
 from parcelspark.llm.token_lengths import count_tokens, length_histogram
@@ -126,10 +127,21 @@ def test_likelihood_counts(docs, pieces):
         assert r["score"] < 0
 
 
+def test_languages_outside_the_sample_have_weights(docs, pieces, monkeypatch):
+    """A sample of one document holds one language; both must be weighed, by all their words."""
+    used = []
+    leanings = text_likelihood._leanings
+    monkeypatch.setattr(text_likelihood, "fit_languages", lambda rows, pieces: fit_languages(rows, pieces, sample_docs=1))
+    monkeypatch.setattr(text_likelihood, "_leanings", lambda *given: used.append(given[2]) or leanings(*given))
+    assert likelihood_report(docs, pieces).count() == docs.count()
+    made = np.frombuffer(b"heitschungtheing", np.uint8)
+    assert used[0].shape[1] == 2
+    german, english = word_scores(pieces, used[0], made, np.array([0, 10]), np.array([10, 16]))
+    assert german[0] > german[1] and english[0] < english[1]
+
+
 def test_remembered_words_do_not_change_scores():
     """Made-up texts scored in parts, with room for all words, for a few and for none, give the same."""
-    import numpy as np
-
     from parcelspark.llm.lattice import TextScorer
     from parcelspark.llm.queries import _pieces
     from parcelspark.llm.words import split_words
