@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelspark.llm import (
-    decontaminate, embedding_dedup, jaccard_join, language_id, quality, repeated_spans, source_mix, surrogates, text_likelihood, token_lengths,
+    decontaminate, embedding_dedup, frequent_lines, jaccard_join, language_id, quality, repeated_spans, source_mix, surrogates, text_likelihood, token_lengths,
 )
 from parcelspark.llm.lattice import Pieces, read_pieces
 from parcelspark.llm.tables import read
@@ -73,3 +73,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def shingle_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return jaccard_join.similar_groups(read(spark, root, "documents"))
+
+
+def line_frequency_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Measures of every document, and whether it is kept once lines repeated over its source are removed."""
+    return frequent_lines.line_report(read(spark, root, "documents"))
