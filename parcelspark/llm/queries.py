@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelspark.llm import (
-    decontaminate, embedding_dedup, frequent_lines, jaccard_join, language_id, quality, repeated_spans, source_mix, surrogates, text_likelihood, token_lengths,
+    decontaminate, embedding_dedup, frequent_lines, importance, jaccard_join, language_id, quality, repeated_spans, source_mix, surrogates, text_likelihood, token_lengths,
 )
 from parcelspark.llm.lattice import Pieces, read_pieces
 from parcelspark.llm.tables import read
@@ -78,3 +78,9 @@ def shingle_groups(spark: SparkSession, root: str) -> DataFrame:
 def line_frequency_rules(spark: SparkSession, root: str) -> DataFrame:
     """Measures of every document, and whether it is kept once lines repeated over its source are removed."""
     return frequent_lines.line_report(read(spark, root, "documents"))
+
+
+def target_resampling(spark: SparkSession, root: str) -> DataFrame:
+    """Score of every document for its likeness to the benchmark's words, and the rank of those drawn."""
+    ranks = importance.importance_ranks(read(spark, root, "documents"), read(spark, root, "benchmark"))
+    return ranks.select("doc_id", "n_features", "weight", "score", "rank")
