@@ -66,6 +66,21 @@ def intersection(a: Column, b: Column) -> Column:
     return F.call_function("ps_intersection", a, b)
 
 
+def distance(a: Column, b: Column) -> Column:
+    """Shortest distance between two valid shapes in their own unit, 0 when they share a point; NULL unless both are valid."""
+    return F.call_function("ps_distance", a, b)
+
+
+def to_degrees(geom: Column) -> Column:
+    """Lambert-93 polygons as MultiPolygon WKB in longitude and latitude (WGS 84 degrees)."""
+    return F.call_function("ps_to_degrees", geom)
+
+
+def geojson(geom: Column) -> Column:
+    """GeoJSON MultiPolygon text, outer rings counter-clockwise and holes clockwise."""
+    return F.call_function("ps_geojson", geom)
+
+
 def union_agg(geom: Column) -> Column:
     """Aggregate union (MultiPolygon WKB); partial unions are built before the shuffle."""
     return F.call_function("ps_union_agg", geom)

@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# What tells permits apart in links and footprints: some are stored without an id.
+PERMIT_KEYS = ("permit_id", "permit_name")
+
+
 def parcel_refs(parcel_list: Column) -> Column:
     """Distinct refs of a list: split on ',', each item trimmed of spaces (U+0020 only).
 
@@ -15,9 +19,7 @@ def parcel_refs(parcel_list: Column) -> Column:
     return F.array_distinct(F.transform(items, lambda x: F.btrim(x, F.lit(" "))))
 
 
-def explode_parcel_list(permits: DataFrame, list_col: str = "parcel_list") -> DataFrame:
-    """One row (permit_id, permit_name, parcel_ref) per distinct ref of each permit's list."""
-    return (
-        permits.select("permit_id", "permit_name", F.explode(parcel_refs(F.col(list_col))).alias("parcel_ref"))
-        .dropDuplicates(["permit_id", "permit_name", "parcel_ref"])
-    )
+def explode_parcel_list(permits: DataFrame, keys: tuple[str, ...] = PERMIT_KEYS) -> DataFrame:
+    """One row (``keys``, parcel_ref) per distinct ref of each permit's list."""
+    refs = permits.select(*keys, F.explode(parcel_refs(F.col("parcel_list"))).alias("parcel_ref"))
+    return refs.dropDuplicates([*keys, "parcel_ref"])

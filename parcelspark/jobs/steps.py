@@ -67,9 +67,8 @@ def staging_overwrite(spark: SparkSession, root: str, scan_id: int | None = None
 def table_scan(spark: SparkSession, root: str) -> DataFrame:
     """Stored permits read through the catalog by name, and through a SQL query."""
     register_views(spark, root, ["permit_store"])
-    by_name = load(spark, "permit_store").select("permit_id", "permit_name")
-    by_sql = load(spark, "SELECT permit_id, permit_name FROM permit_store WHERE permit_id IS NOT NULL")
-    return by_name.join(by_sql, ["permit_id", "permit_name"], "left_semi")
+    by_sql = load(spark, "SELECT sk FROM permit_store")
+    return load(spark, "permit_store").join(by_sql, "sk", "left_semi").select("permit_id", "permit_name")
 
 
 def changed_parcel_lists(spark: SparkSession, root: str, scan_id: int | None = None) -> DataFrame:
@@ -128,11 +127,7 @@ def link_insert_missing(spark: SparkSession, root: str) -> DataFrame:
     """Stored links plus a link for every listed (permit, ref) pair that has none; existing and
     repeated pairs are ignored."""
     inp = Inputs(spark, root)
-    listed = explode_parcel_list(inp.permits)
-    missing = listed.join(
-        inp.links.select(F.col("permit_id").alias("_id"), F.col("parcel_ref").alias("_ref")),
-        F.col("permit_id").eqNullSafe(F.col("_id")) & (F.col("parcel_ref") == F.col("_ref")), "left_anti",
-    )
+    missing = M.missing_links(inp.links, explode_parcel_list(inp.permits))
     base = inp.links.agg(F.max("sk")).collect()[0][0] or 0
     fresh = M.unique_keys(missing, int(base)).select(
         "sk", "permit_id", "permit_name", "parcel_ref", F.lit(None).cast("string").alias("cadastre_id")

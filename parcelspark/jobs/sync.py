@@ -189,7 +189,7 @@ def cadastre_refresh(spark: SparkSession, root: str) -> DataFrame:
 def link_backfill_cadastre_id(spark: SparkSession, root: str) -> DataFrame:
     """Links whose NULL cadastre id a current parcel with the same ref fills in."""
     inp = Inputs(spark, root)
-    return M.backfilled_rows(inp.links, inp.parcels)
+    return M.backfilled_rows(inp.links, inp.parcels).select("sk", "parcel_ref", "cadastre_id")
 
 
 # Reference SQL (DuckDB) of the cadastre ids a backfill fills in (largest id when refs repeat).

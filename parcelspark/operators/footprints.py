@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelspark.functions import geometry as G
-from parcelspark.functions.parcels import explode_parcel_list
+from parcelspark.functions.parcels import PERMIT_KEYS, explode_parcel_list
+from parcelspark.session import written
 
 
 def valid_parcels(archive: DataFrame) -> DataFrame:
@@ -20,21 +21,27 @@ def valid_parcels(archive: DataFrame) -> DataFrame:
     return archive.where(G.is_valid(F.col("geom")))
 
 
-def ref_geometries(archive: DataFrame) -> DataFrame:
-    """One merged valid geometry per parcel ref (duplicate deliveries count once)."""
-    return valid_parcels(archive).groupBy("parcel_ref").agg(G.union_agg(F.col("geom")).alias("ref_geom"))
+def ref_geometries(archive: DataFrame, links: DataFrame) -> DataFrame:
+    """One merged valid geometry per parcel ref of ``links`` (duplicate deliveries count once).
+
+    The result is written: a third of all permits may list one ref, and Spark splits such a ref's rows over
+    many tasks only if the other side of the join is a finished table.
+    """
+    listed = links.select("parcel_ref").distinct()
+    merged = valid_parcels(archive).join(listed, "parcel_ref", "left_semi").groupBy("parcel_ref")
+    return written(merged.agg(G.union_agg(F.col("geom")).alias("ref_geom")), "ref-geometries")
 
 
 def attach_parcels(links: DataFrame, archive: DataFrame) -> DataFrame:
     """Left join of (permit, ref) rows to the merged parcel geometry of each ref."""
-    return links.join(ref_geometries(archive), "parcel_ref", "left")
+    return links.join(ref_geometries(archive, links), "parcel_ref", "left")
 
 
-def dissolve(attached: DataFrame, compat: bool = False) -> DataFrame:
+def dissolve(attached: DataFrame, compat: bool = False, keys: tuple[str, ...] = PERMIT_KEYS) -> DataFrame:
     """Per permit: declared and found refs, completeness and the union of found geometries."""
     found = F.count(F.col("ref_geom"))
     declared = found if compat else F.count(F.lit(1))
-    grouped = attached.groupBy("permit_id", "permit_name").agg(
+    grouped = attached.groupBy(*keys).agg(
         declared.cast("bigint").alias("declared_parcels"),
         found.cast("bigint").alias("found_parcels"),
         G.union_agg(F.col("ref_geom")).alias("union_geom"),
@@ -43,8 +50,7 @@ def dissolve(attached: DataFrame, compat: bool = False) -> DataFrame:
     return (
         grouped.where(F.col("found_parcels") > 0)
         .select(
-            "permit_id",
-            "permit_name",
+            *keys,
             "declared_parcels",
             "found_parcels",
             (F.col("declared_parcels") == F.col("found_parcels")).alias("complete"),
@@ -52,17 +58,20 @@ def dissolve(attached: DataFrame, compat: bool = False) -> DataFrame:
             G.to_multipolygon(F.col("union_geom")).alias("geom"),
         )
         .select(
-            "permit_id", "permit_name", "declared_parcels", "found_parcels", "complete",
+            *keys, "declared_parcels", "found_parcels", "complete",
             F.col("s.area").alias("area"), F.col("s.perimeter").alias("perimeter"),
             F.col("s.parts").alias("parts"), "geom",
         )
     )
 
 
-def build_footprints(permits: DataFrame, archive: DataFrame, compat: bool = False) -> DataFrame:
-    """Footprint rows (measures and MultiPolygon ``geom``) of every permit with a found parcel."""
-    links = explode_parcel_list(permits)
-    return dissolve(attach_parcels(links, archive), compat=compat)
+def build_footprints(permits: DataFrame, archive: DataFrame, compat: bool = False, keys: tuple[str, ...] = PERMIT_KEYS) -> DataFrame:
+    """Footprint rows (measures and MultiPolygon ``geom``) of every permit with a found parcel.
+
+    ``keys`` tell the permits apart; with ``("sk",)`` every stored row gets its own footprint.
+    """
+    links = explode_parcel_list(permits, keys)
+    return dissolve(attach_parcels(links, archive), compat, keys)
 
 
 def missing_parcel_refs(permits: DataFrame, archive: DataFrame) -> DataFrame:
@@ -73,7 +82,7 @@ def missing_parcel_refs(permits: DataFrame, archive: DataFrame) -> DataFrame:
         F.count(F.col("geom")).alias("with_geom"),
     )
     return (
-        refs.join(status, "parcel_ref", "left")
+        refs.join(written(status, "ref-status"), "parcel_ref", "left")
         .where(F.coalesce(F.col("any_valid"), F.lit(0)) == 0)
         .select(
             "permit_id",

@@ -9,12 +9,12 @@ rebuilt for; it is keyed by the id the permit has after the run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelspark.functions.parcels import explode_parcel_list
 from parcelspark.schemas import PERMIT_FIELDS
-from parcelspark.session import scratch_path
+from parcelspark.session import scratch_path, written
 
 UPDATE, INSERT, CONFLICT = "update", "insert", "conflict"
 
@@ -120,27 +120,36 @@ def upsert_permits(stored: DataFrame, matched: DataFrame, base_sk: int) -> tuple
     return updated.unionByName(inserts), inserts
 
 
+def current_ids(parcels: DataFrame) -> DataFrame:
+    """(parcel_ref, found): the current cadastre id of each ref. Written, so that a ref many links name can be split."""
+    known = parcels.where(F.col("cadastre_id").isNotNull()).groupBy("parcel_ref")
+    return written(known.agg(F.max("cadastre_id").alias("found")), "current-ids")
+
+
 def backfill_cadastre_ids(links: DataFrame, parcels: DataFrame) -> DataFrame:
     """Fills NULL cadastre ids from current parcels by exact parcel_ref; never overwrites a value."""
-    lookup = (
-        parcels.where(F.col("cadastre_id").isNotNull())
-        .groupBy("parcel_ref")
-        .agg(F.max("cadastre_id").alias("_found"))
-    )
-    return links.join(lookup, "parcel_ref", "left").select(
-        "sk", "permit_id", "permit_name", "parcel_ref", F.coalesce(F.col("cadastre_id"), F.col("_found")).alias("cadastre_id")
+    return links.join(current_ids(parcels), "parcel_ref", "left").select(
+        "sk", "permit_id", "permit_name", "parcel_ref", F.coalesce(F.col("cadastre_id"), F.col("found")).alias("cadastre_id")
     )
 
 
 def backfilled_rows(links: DataFrame, parcels: DataFrame) -> DataFrame:
-    """The links a backfill changes: sk, parcel_ref and the cadastre id it fills in."""
-    lookup = (
-        parcels.where(F.col("cadastre_id").isNotNull())
-        .groupBy("parcel_ref")
-        .agg(F.max("cadastre_id").alias("cadastre_id"))
-    )
-    missing = links.where(F.col("cadastre_id").isNull()).select("sk", "parcel_ref")
-    return missing.join(lookup, "parcel_ref").select("sk", "parcel_ref", "cadastre_id")
+    """The links a backfill changes: sk, permit, parcel_ref and the cadastre id it fills in."""
+    missing = links.where(F.col("cadastre_id").isNull()).drop("cadastre_id")
+    return missing.join(current_ids(parcels), "parcel_ref").withColumnRenamed("found", "cadastre_id")
+
+
+def permit_key(permit_id: str = "permit_id", permit_name: str = "permit_name") -> list[Column]:
+    """What a permit's rows have in common: its id, or its name if it has none."""
+    return [F.col(permit_id), F.when(F.col(permit_id).isNull(), F.col(permit_name))]
+
+
+def missing_links(links: DataFrame, listed: DataFrame) -> DataFrame:
+    """Rows of ``listed`` (permit_id, permit_name, parcel_ref) that have no link yet."""
+    stored = links.select(*[c.alias(n) for c, n in zip(permit_key(), ("_id", "_name"))], F.col("parcel_ref").alias("_ref")).distinct()
+    by_id, by_name = permit_key()
+    same = by_id.eqNullSafe(F.col("_id")) & by_name.eqNullSafe(F.col("_name")) & (F.col("parcel_ref") == F.col("_ref"))
+    return listed.join(stored, same, "left_anti")
 
 
 def unique_keys(df: DataFrame, base: int) -> DataFrame:

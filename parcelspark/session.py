@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 JAR_PATH = os.path.join(os.path.dirname(__file__), "jvm", "parcelspark-geometry.jar")
 _REGISTRAR = "parcelspark.geometry.GeometryFunctions"
@@ -59,6 +59,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the shared checkpoint folder and read back.
+
+    It is computed once, and Spark knows its size and rows: it can then broadcast a small one, and split a
+    hot key of the other side when joining a large one. (Joined straight to an aggregation on the join key,
+    that key's rows would all meet in one task.)
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Makes ``parcelspark`` importable in Python workers (the live feed's data source runs there).
 
