@@ -1,13 +1,14 @@
 """Grid spatial join and polygon overlay.
 
-Spark plans a join on bounding-box inequalities as a nested loop, so shapes are matched through a
-grid instead: each valid shape's box is cut into the square cells it touches, the two sides are
-equi-joined on the cell, boxes are compared with plain column comparisons, and a pair is kept only
-in the cell that holds the lower-left corner of the two boxes' overlap, so each pair appears once
-without another shuffle (Patel and DeWitt, SIGMOD 1996; Dittrich and Seeger, ICDE 2000). Only keys
-and boxes go through the cell explode; the WKB is joined back on the key for the exact test, which
-runs last. After the join-back the rows of one shape arrive together, so the exact test decodes and
-prepares a large shape once per run of rows.
+Spark plans a join on bounding-box inequalities as a nested loop, so shapes are matched through grids
+instead. Each shape belongs to the level whose cells are at least as large as the shape, so its box touches
+four cells at most, whether it is a shed or a region. Two shapes meet on the coarser of their levels: the
+sides are equi-joined on level and cell, boxes are compared with plain column comparisons, and a pair is
+kept only in the cell that holds the lower-left corner of the two boxes' overlap, so each pair appears once
+without another shuffle (Patel and DeWitt, SIGMOD 1996; Dittrich and Seeger, ICDE 2000). Only keys and
+boxes go through the cells; the WKB is joined back on the key for the exact test, which runs last. After the
+join-back the rows of one shape arrive together, so the exact test decodes and prepares a large shape once
+per run of rows.
 
 Box tests use <= so that shapes that only touch still pair. Rows with a NULL or invalid geometry
 never pair; ``invalid_rows`` reports them.
@@ -15,12 +16,14 @@ never pair; ``invalid_rows`` reports them.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelspark.functions import geometry as G
+from parcelspark.session import written
 
 BOX = ["xmin", "ymin", "xmax", "ymax"]
 
@@ -57,44 +60,83 @@ def invalid_rows(side: Side, name: str) -> DataFrame:
     )
 
 
-def choose_cell_size(a: DataFrame, b: DataFrame, geom_a: str = "geom", geom_b: str = "geom") -> float:
-    """Cell edge: the larger of the two sides' median box extents.
+@dataclass
+class Grid:
+    """Cell edge of level 0 and the levels on which each side may have shapes; each level's cells are four times as wide as the last's."""
+
+    cell: float
+    levels_a: list[int]
+    levels_b: list[int]
+
+    def size(self, level: Column) -> Column:
+        return F.lit(self.cell) * F.pow(F.lit(4.0), level)
+
 
-    Small shapes then fall in one or a few cells and large ones span few cells, so a cell holds
-    many small shapes against few large ones and candidate pairs stay close to true pairs. The
-    extents are read without validity tests; both medians come from one pass over each side.
+def _level(extent: Column, cell: float) -> Column:
+    """The lowest level whose cells are at least ``extent`` wide."""
+    return F.when(extent <= cell, 0).otherwise(F.ceil(F.log(extent / F.lit(cell)) / F.log(F.lit(4.0)))).cast("int")
+
+
+def choose_grid(a: Side, b: Side, cell: float | None = None) -> Grid:
+    """The grid for two sides; level 0 has the larger of their median box extents.
+
+    Small shapes then fall in one or a few cells, and few shapes need coarser levels. The extents are read
+    without validity tests, in one pass over each side that keeps the median and the powers of two that occur.
     """
-    def median_extent(df: DataFrame, geom: str) -> float | None:
-        return df.agg(F.percentile_approx(G.extent(F.col(geom)), 0.5, 1000)).collect()[0][0]
+    found = []
+    for side in (a, b):
+        extent = G.extent(F.col(side.geom))
+        rows = side.df.select(extent.alias("e")).where("e > 0")
+        found.append(rows.agg(F.percentile_approx("e", 0.5, 1000), F.collect_set(F.floor(F.log2("e")).cast("int"))).first())
+    cell = cell or max([median for median, _ in found if median] + [1.0])
+
+    def levels(powers: list[int]) -> list[int]:
+        # A power of two covers half a level; the small margin outweighs rounding in the logarithms.
+        edges = {0, *(math.ceil(math.log(2.0**k / cell, 4) + more) for k in powers for more in (-1e-9, 0.5 + 1e-9))}
+        return sorted(x for x in edges if x >= 0)
 
-    sizes = [v for v in (median_extent(a, geom_a), median_extent(b, geom_b)) if v]
-    return max(sizes + [1.0])
+    return Grid(cell, *[levels(powers) for _, powers in found])
 
 
-def _cells(df: DataFrame, p: str, cell: float) -> DataFrame:
-    """One row per (shape, grid cell its box touches): key, box and cell only, no geometry."""
-    c = F.lit(cell)
-    gx = F.sequence(F.floor(F.col(f"xmin_{p}") / c), F.floor(F.col(f"xmax_{p}") / c))
-    gy = F.sequence(F.floor(F.col(f"ymin_{p}") / c), F.floor(F.col(f"ymax_{p}") / c))
+def _cells(df: DataFrame, p: str, grid: Grid, others: list[int]) -> DataFrame:
+    """One row per (shape, level, cell its box touches): key, box and cell only, no geometry.
+
+    A shape has the cells of its own level, and those of coarser levels on which the other side has shapes.
+    """
+    extent = F.greatest(F.col(f"xmax_{p}") - F.col(f"xmin_{p}"), F.col(f"ymax_{p}") - F.col(f"ymin_{p}"))
     box = [f"{b}_{p}" for b in BOX]
-    return (
-        df.where(F.col(f"valid_{p}"))
-        .select(f"pk_{p}", *box, F.explode(gx).alias("cx"), gy.alias("_gy"))
-        .select(f"pk_{p}", *box, "cx", F.explode("_gy").alias("cy"))
+    coarser = F.filter(F.array(*[F.lit(x) for x in others]), lambda x: x > F.col("_own"))
+    placed = df.where(F.col(f"valid_{p}")).withColumn("_own", _level(extent, grid.cell))
+    placed = placed.select(f"pk_{p}", *box, F.explode(F.concat(F.array("_own"), coarser)).alias("level"))
+
+    def touched(axis: str) -> Column:
+        size = grid.size(F.col("level"))
+        return F.sequence(F.floor(F.col(f"{axis}min_{p}") / size), F.floor(F.col(f"{axis}max_{p}") / size))
+
+    return placed.select(f"pk_{p}", *box, "level", F.explode(touched("x")).alias("cx"), touched("y").alias("_cy")).select(
+        f"pk_{p}", *box, "level", "cx", F.explode("_cy").alias("cy")
     )
 
 
-def candidate_pairs(a: DataFrame, b: DataFrame, cell: float) -> DataFrame:
+def candidate_pairs(a: DataFrame, b: DataFrame, grid: Grid) -> DataFrame:
     """(pk_a, pk_b) whose boxes meet (edges included), each pair once."""
-    ca, cb = _cells(a, "a", cell), _cells(b, "b", cell)
-    c = F.lit(cell)
+    ca, cb = _cells(a, "a", grid, grid.levels_b), _cells(b, "b", grid, grid.levels_a)
+    size = grid.size(F.col("level"))
     meet = (
         (F.col("xmin_a") <= F.col("xmax_b")) & (F.col("xmin_b") <= F.col("xmax_a"))
         & (F.col("ymin_a") <= F.col("ymax_b")) & (F.col("ymin_b") <= F.col("ymax_a"))
     )
-    ref_x = F.floor(F.greatest(F.col("xmin_a"), F.col("xmin_b")) / c)
-    ref_y = F.floor(F.greatest(F.col("ymin_a"), F.col("ymin_b")) / c)
-    return ca.join(cb, ["cx", "cy"]).where(meet & (ref_x == F.col("cx")) & (ref_y == F.col("cy"))).select("pk_a", "pk_b")
+
+    def own(p: str) -> Column:
+        extent = F.greatest(F.col(f"xmax_{p}") - F.col(f"xmin_{p}"), F.col(f"ymax_{p}") - F.col(f"ymin_{p}"))
+        return _level(extent, grid.cell)
+
+    # Both sides may have rows on a level that is coarser than either shape's own; the pair counts on the lower one.
+    here = F.col("level") == F.greatest(own("a"), own("b"))
+    ref_x = F.floor(F.greatest(F.col("xmin_a"), F.col("xmin_b")) / size)
+    ref_y = F.floor(F.greatest(F.col("ymin_a"), F.col("ymin_b")) / size)
+    found = ca.join(cb, ["level", "cx", "cy"]).where(meet & here & (ref_x == F.col("cx")) & (ref_y == F.col("cy")))
+    return found.select("pk_a", "pk_b")
 
 
 def _meeting(pairs: DataFrame, a: Side, b: Side, condition: str) -> DataFrame:
@@ -117,8 +159,7 @@ def spatial_pairs(a: Side, b: Side, cell: float | None = None, condition: str |
     """
     G.use(a.df.sparkSession)
     sa, sb = shapes(a, "a"), shapes(b, "b")
-    cell = cell or choose_cell_size(a.df, b.df, a.geom, b.geom)
-    pairs = candidate_pairs(sa, sb, cell)
+    pairs = candidate_pairs(sa, sb, choose_grid(a, b, cell))
     if condition:
         pairs = _meeting(pairs, a, b, condition)
     # Only valid shapes reach the cells, so the geometry is joined back without another test.
@@ -172,7 +213,8 @@ def overlay(
             .orderBy("pk_a", "pk_b")
             .limit(int(limit))
         )
-    return _clipped(pairs, with_geometry).orderBy("pk_a", "pk_b")
+    # A global sort reads its input twice, first for the ranges; written rows are not clipped again for that.
+    return written(_clipped(pairs, with_geometry), "overlay").orderBy("pk_a", "pk_b")
 
 
 def overlay_tables(

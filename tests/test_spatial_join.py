@@ -68,3 +68,24 @@ def test_invalid_rows_reported(sides):
     a = sides[0]
     got = {r["pk"]: r["problem"] for r in SJ.invalid_rows(SJ.Side(a, "sk"), "a").collect()}
     assert got == {98: "null", 99: "invalid"}
+
+
+def test_shapes_of_all_sizes(spark):
+    """Shapes from 1 m to 100 km against all pairs; none has more than four cells on its own level."""
+    rnd = random.Random(9)
+
+    def made(first, extents):
+        rows = []
+        for k, extent in enumerate(extents):
+            x, y = rnd.uniform(-60_000, 60_000), rnd.uniform(-60_000, 60_000)
+            rows.append((first + k, (x, y, x + extent * rnd.uniform(0.5, 1), y + extent * rnd.uniform(0.5, 1))))
+        return rows
+
+    sizes = [1, 4, 16, 60, 900, 5_000, 30_000, 100_000]
+    sides = [made(0, sizes * 12), made(1000, sizes[::-1] * 9)]
+    a, b = (SJ.Side(spark.createDataFrame([(k, rect(*box)) for k, box in rows], "sk long, geom binary"), "sk") for rows in sides)
+    got = sorted((r["pk_a"], r["pk_b"]) for r in SJ.intersecting_pairs(a, b).collect())
+    assert got == sorted((i, j) for i, x in sides[0] for j, y in sides[1] if boxes_meet(x, y))
+    grid = SJ.choose_grid(a, b)
+    own = SJ._cells(SJ.shapes(a, "a"), "a", grid, []).groupBy("pk_a").count()
+    assert own.count() == len(sides[0]) and own.where("count > 4").count() == 0
