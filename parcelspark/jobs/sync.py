@@ -44,7 +44,7 @@ class Inputs:
         return FI.default_scan(self.spark, self.pages) if scan_id is None else scan_id
 
     def base(self) -> S.Snapshot:
-        return S.base_snapshot(self.permits, self.links, self.archive)
+        return S.base_snapshot(self.permits, self.links)
 
 
 def _matched(inp: Inputs, scan_id: int) -> DataFrame:

@@ -88,16 +88,17 @@ def late_records(records: DataFrame, order: DataFrame) -> DataFrame:
     )
 
 
-def date_cursor(records: DataFrame, order: DataFrame) -> DataFrame:
+def scan_dates(records: DataFrame) -> DataFrame:
+    """Per scan_id the greatest modified_on of its records and their number."""
+    return records.groupBy("scan_id").agg(F.max("modified_on").alias("scan_max"), F.count(F.lit(1)).alias("records"))
+
+
+def date_cursor(dates: DataFrame, order: DataFrame) -> DataFrame:
     """Per scan in request order: cursor sent, greatest modified_on, cursor after, record count.
 
-    The frame is one row per scan, so the running maximum runs over a table of scans only.
+    ``dates`` is ``scan_dates``. The frame is one row per scan, so the running maximum runs over a table of scans only.
     """
-    per_scan = order.join(
-        records.groupBy("scan_id").agg(F.max("modified_on").alias("scan_max"), F.count(F.lit(1)).alias("records")),
-        "scan_id",
-        "left",
-    )
+    per_scan = order.join(dates, "scan_id", "left")
     w = Window.orderBy("first_requested_at", "scan_id").rowsBetween(Window.unboundedPreceding, -1)
     sent = F.max("scan_max").over(w)
     return per_scan.select(

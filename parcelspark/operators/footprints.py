@@ -70,7 +70,10 @@ def build_footprints(permits: DataFrame, archive: DataFrame, compat: bool = Fals
 
     ``keys`` tell the permits apart; with ``("sk",)`` every stored row gets its own footprint.
     """
-    links = explode_parcel_list(permits, keys)
+    # Lists are dealt out by permit before the geometries join them. So the unions run on every core however few bytes
+    # the lists have, and geometries small enough to be broadcast are never shuffled.
+    parts = int(permits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = explode_parcel_list(permits.select(*keys, "parcel_list").repartition(parts, *keys), keys)
     return dissolve(attach_parcels(links, archive), compat, keys)
 
 

@@ -15,40 +15,32 @@ from pyspark.sql.types import ArrayType, StringType
 from parcelspark.schemas import FEED_KEYS, FEED_RECORD
 
 
-def good_fetches(pages: DataFrame) -> DataFrame:
-    """Fetches with status 200, a JSON content type and a body that is a JSON array.
+FETCH_STATUS = ["fetch_id", "scan_id", "page_no", "page_limit", "attempt", "requested_at", "n_records"]
 
-    Adds ``n_records``, the number of array elements.
+
+def fetch_status(pages: DataFrame) -> DataFrame:
+    """What is known of every fetch without its body, which is parsed once here.
+
+    ``n_records`` is the number of array elements; it is NULL unless the fetch is good: status 200, a JSON
+    content type and a body that is a JSON array.
     """
-    n = F.json_array_length(F.col("body"))
-    return (
-        pages.where(
-            (F.col("http_status") == 200)
-            & F.lower(F.col("content_type")).startswith("application/json")
-        )
-        .withColumn("n_records", n)
-        .where(F.col("n_records").isNotNull())
-    )
+    if "n_records" in pages.columns:
+        return pages
+    good = (F.col("http_status") == 200) & F.lower(F.col("content_type")).startswith("application/json")
+    return pages.withColumn("n_records", F.when(good, F.json_array_length(F.col("body")))).select(*FETCH_STATUS)
 
 
 def failed_fetch_counts(pages: DataFrame) -> DataFrame:
     """(scan_id, failed_fetches): fetches that are not good, per scan (0 included)."""
-    n = F.json_array_length(F.col("body"))
-    good = (
-        (F.col("http_status") == 200)
-        & F.coalesce(F.lower(F.col("content_type")).startswith("application/json"), F.lit(False))
-        & n.isNotNull()
-    )
-    return pages.groupBy("scan_id").agg(F.sum(F.when(good, 0).otherwise(1)).cast("bigint").alias("failed_fetches"))
+    failed = F.count(F.when(F.col("n_records").isNull(), 1))
+    return fetch_status(pages).groupBy("scan_id").agg(failed.cast("bigint").alias("failed_fetches"))
 
 
 def chosen_pages(pages: DataFrame) -> DataFrame:
-    """Per (scan_id, page_no) the good fetch with the highest attempt; metadata only."""
-    meta = good_fetches(pages).select(
-        "fetch_id", "scan_id", "page_no", "page_limit", "attempt", "requested_at", "n_records"
-    )
+    """Per (scan_id, page_no) the good fetch with the highest attempt; no bodies. ``pages`` may be their ``fetch_status``."""
     w = Window.partitionBy("scan_id", "page_no").orderBy(F.col("attempt").desc(), F.col("fetch_id").desc())
-    return meta.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+    good = fetch_status(pages).where(F.col("n_records").isNotNull())
+    return good.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
 
 
 def page_plan(pages: DataFrame) -> DataFrame:
