@@ -15,6 +15,7 @@ from parcelspark.operators import footprints as FPR
 from parcelspark.operators import merge as M
 from parcelspark.operators import normalize as N
 from parcelspark.plans import feed_import as FI
+from parcelspark.plans import service_import as SI
 from parcelspark.plans import sync as S
 from parcelspark.schemas import FEED_PAGES, PERMIT_FIELDS
 from parcelspark.session import scratch_path
@@ -127,9 +128,36 @@ def sync_run_counts(spark: SparkSession, root: str, scan_id: int | None = None)
     return spark.createDataFrame(row, "scan_id bigint, " + ", ".join(f"{c} bigint" for c in S.COUNT_COLUMNS))
 
 
-def sync_restart_after_failure(spark: SparkSession, root: str, scan_id: int | None = None) -> DataFrame:
-    """Stops a run right after its first table write, checks readers still see the previous state,
-    then runs again; the published permits equal an uninterrupted run."""
+def import_from_service(spark: SparkSession, root: str, store: S.RunStore | None = None) -> DataFrame:
+    """One row for each import that succeeds: what was asked, the run's figures, and the tables' sizes after it.
+
+    The answers of the service are those landed in ``feed_landings``, a scan for each import. A broken scan fails
+    its import and changes nothing. Imports that ``store`` already has are not repeated.
+    """
+    inp = Inputs(spark, root)
+    store = store or S.RunStore(scratch_path(spark, "service-imports"))
+    answers = spark.read.schema(FEED_PAGES).parquet(table_path(root, "feed_landings"))
+    order = [r["scan_id"] for r in FP.scan_order(answers).orderBy("first_requested_at", "scan_id").collect()]
+    for scan_id in order:
+        if scan_id not in {store.manifest(spark, n)["scan_id"] for n in store.complete_runs(spark)}:
+            try:
+                SI.import_changes(spark, store, lambda sent: answers.where(F.col("scan_id") == scan_id), inp.base(), SI.Cadastre(inp.parcels, inp.archive))
+            except FI.BrokenScanError:
+                continue
+    rows, sent = [], None
+    for n in store.complete_runs(spark):
+        run = store.snapshot(spark, n)
+        figures = [run.manifest[c] for c in ("fetched", "rejected", "staged", "changed", "new", "conflicts")]
+        cursor = run.manifest["cursor"]
+        rows.append((run.manifest["scan_id"], sent, cursor, *figures, run.links.count(), run.footprints.count()))
+        sent = cursor
+    names = ["fetched", "rejected", "staged", "changed", "new", "conflicts", "links", "footprints"]
+    made = spark.createDataFrame(rows, "scan_id long, sent string, cursor string, " + ", ".join(f"{c} long" for c in names))
+    return made.withColumns({c: F.col(c).cast("date") for c in ("sent", "cursor")})
+
+
+def restarted_run(spark: SparkSession, root: str, scan_id: int | None = None) -> S.Snapshot:
+    """Applies a scan after stopping it behind each of its table writes in turn; no stopped run may become visible."""
     inp = Inputs(spark, root)
     scan_id = inp.scan(scan_id)
     store = S.RunStore(scratch_path(spark, "sync-restart"))
@@ -137,17 +165,23 @@ def sync_restart_after_failure(spark: SparkSession, root: str, scan_id: int | No
     class Stop(RuntimeError):
         pass
 
-    def stop(step: str) -> None:
-        raise Stop(step)
+    for last in S.SCHEMAS:
+        def stop(step: str, last: str = last) -> None:
+            if step == last:
+                raise Stop(step)
 
-    try:
-        S.sync_scan(spark, store, inp.pages, scan_id, inp.base(), inp.parcels, inp.archive, after_write=stop)
-    except Stop:
-        pass
-    if store.latest(spark) is not None:
-        raise RuntimeError("a stopped run became visible")
-    snap = S.sync_scan(spark, store, inp.pages, scan_id, inp.base(), inp.parcels, inp.archive)
-    return snap.permits.select("sk", "permit_id", "permit_name", "parcel_list", "modified_on", "stage")
+        try:
+            S.sync_scan(spark, store, inp.pages, scan_id, inp.base(), inp.parcels, inp.archive, after_write=stop)
+        except Stop:
+            pass
+        if store.latest(spark) is not None:
+            raise RuntimeError(f"a run stopped after {last} became visible")
+    return S.sync_scan(spark, store, inp.pages, scan_id, inp.base(), inp.parcels, inp.archive)
+
+
+def sync_restart_after_failure(spark: SparkSession, root: str, scan_id: int | None = None) -> DataFrame:
+    """Permits of a run that was stopped after each of its table writes and started again."""
+    return restarted_run(spark, root, scan_id).permits.select("sk", "permit_id", "permit_name", "parcel_list", "modified_on", "stage")
 
 
 def catch_up(spark: SparkSession, root: str, store: S.RunStore | None = None) -> S.RunStore:

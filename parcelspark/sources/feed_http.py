@@ -22,11 +22,11 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-import zlib
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from parcelspark.schemas import FEED_PAGES
 from parcelspark.session import ship_package
@@ -75,6 +75,29 @@ def _good(status: int, ctype: str, body: str) -> bool:
         return False
 
 
+def fetch_page(o: dict, page_no: int) -> Iterator[tuple]:
+    """Every attempt to fetch one page, as a feed_pages row; the last one is good unless all failed."""
+    transport = make_transport(o)
+    limit = int(o.get("page_size", "5000"))
+    params = {"limit": limit, "offset": page_no * limit}
+    for key, name in (("modified_since", "dateModification"), ("filed_from", "dateDepotDebut"), ("filed_to", "dateDepotFin")):
+        if o.get(key):
+            params[name] = o[key]
+    scan_id = int(o["scan_id"])
+    dates = [dt.date.fromisoformat(o[k]) if o.get(k) else None for k in ("modified_since", "filed_from", "filed_to")]
+    for attempt in range(1, int(o.get("retries", "3")) + 1):
+        at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        try:
+            status, ctype, body = transport.get(o["url"], params, o["token"])
+        except OSError as e:
+            status, ctype, body = 0, "", str(e)
+        fetch_id = int.from_bytes(hashlib.sha256(f"{scan_id}:{page_no}:{attempt}".encode()).digest()[:8]) >> 1
+        yield (fetch_id, scan_id, page_no, page_no * limit, limit, attempt, at, *dates, status, ctype, body)
+        if _good(status, ctype, body):
+            return
+        time.sleep(float(o.get("retry_pause", "1")))
+
+
 class _PageReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
@@ -84,30 +107,45 @@ class _PageReader(DataSourceReader):
         return [InputPartition(p) for p in range(first, first + int(self.options.get("pages", "8")))]
 
     def read(self, partition):
-        o = self.options
-        transport = make_transport(o)
-        page_no, limit = int(partition.value), int(o.get("page_size", "5000"))
-        params = {"limit": limit, "offset": page_no * limit}
-        for key, name in (("modified_since", "dateModification"), ("filed_from", "dateDepotDebut"), ("filed_to", "dateDepotFin")):
-            if o.get(key):
-                params[name] = o[key]
-        scan_id = int(o["scan_id"])
-        dates = [dt.date.fromisoformat(o[k]) if o.get(k) else None for k in ("modified_since", "filed_from", "filed_to")]
-        for attempt in range(1, int(o.get("retries", "3")) + 1):
-            at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            try:
-                status, ctype, body = transport.get(o["url"], params, o["token"])
-            except OSError as e:
-                status, ctype, body = 0, "", str(e)
-            fetch_id = zlib.crc32(f"{scan_id}:{page_no}:{attempt}".encode()) + (scan_id << 32)
-            yield (fetch_id, scan_id, page_no, page_no * limit, limit, attempt, at, *dates, status, ctype, body)
-            if _good(status, ctype, body):
+        yield from fetch_page(self.options, int(partition.value))
+
+
+class _Polls(DataSourceStreamReader):
+    """Polls the feed again and again. A micro-batch is one whole scan, numbered by the time of its poll.
+
+    The offset is the day and number of the last poll. A poll asks for what was modified since the day of the
+    poll before, and Spark's checkpoint keeps that day, so a restarted stream goes on from it. ``readers``
+    tasks share a scan: each takes every so-manieth page until one is short, so no one needs to know their number.
+    """
+
+    def __init__(self, options: dict):
+        self.options = options
+
+    def initialOffset(self) -> dict:
+        return {"day": self.options.get("modified_since", ""), "poll": 0}
+
+    def latestOffset(self) -> dict:
+        return {"day": dt.date.today().isoformat(), "poll": time.time_ns() // 1_000_000}
+
+    def partitions(self, start: dict, end: dict):
+        token = self.options.get("token") or login(self.options)
+        asked = {"modified_since": start["day"], "scan_id": str(end["poll"]), "token": token}
+        return [InputPartition((asked, page)) for page in range(int(self.options.get("readers", "8")))]
+
+    def read(self, partition):
+        asked, page_no = partition.value
+        options = {**{k: v for k, v in self.options.items() if k != "password"}, **asked}
+        while True:
+            row = None
+            for row in fetch_page(options, page_no):
+                yield row
+            if row is None or not _good(*row[-3:]) or len(json.loads(row[-1])) < row[4]:
                 return
-            time.sleep(float(o.get("retry_pause", "1")))
+            page_no += int(self.options.get("readers", "8"))
 
 
 class PermitFeedSource(DataSource):
-    """``spark.read.format("permitfeed")``: one wave of feed pages, one row per HTTP attempt."""
+    """``format("permitfeed")``: one row per HTTP attempt. Read, it is one wave of pages; as a stream, one scan after the other."""
 
     @classmethod
     def name(cls) -> str:
@@ -119,6 +157,9 @@ class PermitFeedSource(DataSource):
     def reader(self, schema):
         return _PageReader(dict(self.options))
 
+    def streamReader(self, schema):
+        return _Polls(dict(self.options))
+
 
 def login(options: dict) -> str:
     """Logs in once and returns the bearer token; the password is sent as its SHA-256 hex digest."""
@@ -151,9 +192,3 @@ def land_scan(spark: SparkSession, options: dict, landing: str, wave: int = 8) -
             break
         first += wave
     return FP.scan_status(spark.read.schema(FEED_PAGES).parquet(landing).where(F.col("scan_id") == scan_id))
-
-
-def next_cursor(spark: SparkSession, records: DataFrame):
-    """The modification-date cursor to send next: the greatest modified_on landed so far (a whole
-    day, so the boundary day is read again)."""
-    return records.agg(F.max("modified_on")).collect()[0][0]

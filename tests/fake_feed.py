@@ -14,7 +14,12 @@ class FakeTransport:
 
     def get(self, url, params, token):
         assert token == "made-up-token"
+        if "log" in self.data:  # what was asked, for tests that look at it
+            with open(self.data["log"], "a") as f:
+                f.write(json.dumps(params) + "\n")
         offset, limit = params["offset"], params["limit"]
+        if offset in self.data.get("broken_offsets", []):
+            return 500, "text/plain", "broken"
         flaky = self.data.get("flaky_offsets", [])
         if offset in flaky:
             flaky.remove(offset)

@@ -129,9 +129,53 @@ def test_keys_are_dense_over_many_partitions(spark):
 
 
 def test_stopped_run_stays_invisible(spark, root):
-    got = J.sync_restart_after_failure(spark, root, 1)
-    plain = J.incremental_sync(spark, root, 1).select(*got.columns)
-    assert sorted(got.collect()) == sorted(plain.collect())
+    got, plain = J.restarted_run(spark, root, 1), J.run_one(spark, root, 1)
+    assert sorted(got.permits.collect()) == sorted(plain.permits.collect())
+    ref = ["permit_id", "parcel_ref", "cadastre_id"]
+    assert sorted(got.links.select(*ref).collect(), key=str) == sorted(plain.links.select(*ref).collect(), key=str)
+    assert sorted(got.footprints.drop("geom").collect()) == sorted(plain.footprints.drop("geom").collect())
+
+
+def test_a_scan_of_one_permit_writes_only_its_buckets(spark, tmp_path):
+    stored = [stored_permit(i, i, f"P{i}", "R1" if i % 2 else "R3,R4") for i in range(60)]
+    links = [(i, i, f"P{i}", "R1", "G1") for i in range(60)]
+    feed = [page(1, 1, 0, 5, []), page(2, 2, 0, 5, [record(7, "P7", "R4")])]
+    root = write_tables(spark, str(tmp_path / "tables"), feed, stored, links, square_archive())
+    inp, store = J.Inputs(spark, root), S.RunStore(str(tmp_path / "runs"))
+    first = S.sync_scan(spark, store, inp.pages, 1, inp.base(), inp.parcels, inp.archive)
+    second = S.sync_scan(spark, store, inp.pages, 2, first, inp.parcels, inp.archive)
+    for table in S.SCHEMAS:
+        assert len([n for n in second.manifest["folders"][table].values() if n == second.run_no]) == 1
+        assert len(second.manifest["folders"][table]) > 5
+    whole = S.sync_scan(spark, S.RunStore(str(tmp_path / "whole")), inp.pages, 2, inp.base(), inp.parcels, inp.archive)
+    assert sorted(second.permits.collect()) == sorted(whole.permits.collect())
+    assert sorted(second.links.drop("sk").collect(), key=str) == sorted(whole.links.drop("sk").collect(), key=str)
+    assert sorted(second.footprints.drop("geom").collect()) == sorted(whole.footprints.drop("geom").collect())
+
+
+def test_readers_keep_later_scans_while_a_late_one_is_applied(spark, tmp_path):
+    pages = [page(1, 1, 0, 5, [record(1, "P1")]), page(2, 2, 0, 5, [record(2, "P2")])]
+    root = write_tables(spark, str(tmp_path / "tables"), pages)
+    inp, store, keys = J.Inputs(spark, root), S.RunStore(str(tmp_path / "runs")), {1: ["a", 1], 2: ["b", 2]}
+
+    def apply(scan, base):
+        return S.sync_scan(spark, store, inp.pages, scan, base, inp.parcels, inp.archive, order_key=keys[scan])
+
+    def seen():
+        return sorted(r["permit_name"] for r in store.latest(spark).permits.collect())
+
+    apply(2, inp.base())
+    late = apply(1, inp.base())
+    assert seen() == ["P2"]
+    apply(2, late)
+    assert seen() == ["P1", "P2"]
+
+
+def test_strict_failure_leaves_the_store_as_it_was(spark, root, tmp_path):
+    inp, folder = J.Inputs(spark, root), tmp_path / "strict-store"
+    with pytest.raises(S.ConflictError):
+        S.sync_scan(spark, S.RunStore(str(folder)), inp.pages, 1, inp.base(), inp.parcels, inp.archive, strict=True)
+    assert not folder.exists()
 
 
 def test_stream_equals_catch_up_and_restarts(spark, root, tmp_path):
