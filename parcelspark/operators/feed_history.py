@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelspark.functions.parcels import parcel_refs
@@ -120,3 +120,25 @@ def in_date_bounds(records: DataFrame, modified_since=None, filed_from=None, fil
     if filed_to is not None:
         out = out.where(F.col("filed_on") <= F.lit(filed_to).cast("date"))
     return out
+
+
+def status_versions(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """(permit_name, valid_from, valid_to, stage, opinion, decision): every status of a permit and the days it was in force.
+
+    ``stored`` are permits, ``records`` feed records. Of several on one day the last counts: stored ones come
+    first, then records by arrival. Neighbouring days of equal status make one version; a status that returns
+    later is a new one. The last version has no end. Rows without a name or modification date are left out.
+    """
+    state = F.struct(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in ("stage", "opinion", "decision")]).alias("state")
+
+    def dated(rows: DataFrame, *arrival: Column) -> DataFrame:
+        return rows.where("permit_name IS NOT NULL AND modified_on IS NOT NULL").select(
+            "permit_name", "modified_on", F.struct(*[c.alias(f"a{i}") for i, c in enumerate(arrival)]).alias("arrival"), state
+        )
+
+    never, none = F.lit(None).cast("timestamp"), F.lit(None).cast("long")
+    rows = dated(stored, never, none, F.col("sk")).unionByName(dated(records, F.col("requested_at"), F.col("scan_id"), F.col("seq")))
+    days = rows.groupBy("permit_name", "modified_on").agg(F.max_by("state", "arrival").alias("state"))
+    in_time = Window.partitionBy("permit_name").orderBy("modified_on")
+    starts = days.withColumn("_before", F.lag("state").over(in_time)).where(~F.col("state").eqNullSafe(F.col("_before")))
+    return starts.select("permit_name", F.col("modified_on").alias("valid_from"), F.lead("modified_on").over(in_time).alias("valid_to"), "state.*")

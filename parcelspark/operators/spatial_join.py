@@ -17,7 +17,7 @@ never pair; ``invalid_rows`` reports them.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +30,15 @@ BOX = ["xmin", "ymin", "xmax", "ymax"]
 
 @dataclass
 class Side:
-    """One input of a spatial join: a DataFrame, its unique key column and its geometry column."""
+    """One input of a spatial join: a DataFrame, its unique key column and its geometry column.
+
+    ``reach`` grows every shape's box by so many metres, so pairs of shapes at most that far apart meet too.
+    """
 
     df: DataFrame
     key: str
     geom: str = "geom"
+    reach: float = 0.0
 
 
 def shapes(side: Side, prefix: str) -> DataFrame:
@@ -45,7 +49,7 @@ def shapes(side: Side, prefix: str) -> DataFrame:
     ).select(
         f"pk_{prefix}",
         F.coalesce(F.col("_s.valid"), F.lit(False)).alias(f"valid_{prefix}"),
-        *[F.col(f"_s.{b}").alias(f"{b}_{prefix}") for b in BOX],
+        *[(F.col(f"_s.{b}") + F.lit(side.reach if "max" in b else -side.reach)).alias(f"{b}_{prefix}") for b in BOX],
         f"geom_{prefix}",
     )
 
@@ -85,7 +89,7 @@ def choose_grid(a: Side, b: Side, cell: float | None = None) -> Grid:
     """
     found = []
     for side in (a, b):
-        extent = G.extent(F.col(side.geom))
+        extent = G.extent(F.col(side.geom)) + F.lit(2 * side.reach)
         rows = side.df.select(extent.alias("e")).where("e > 0")
         found.append(rows.agg(F.percentile_approx("e", 0.5, 1000), F.collect_set(F.floor(F.log2("e")).cast("int"))).first())
     cell = cell or max([median for median, _ in found if median] + [1.0])
@@ -168,6 +172,12 @@ def spatial_pairs(a: Side, b: Side, cell: float | None = None, condition: str |
     return pairs.join(ga, "pk_a").join(gb, "pk_b")
 
 
+def near_pairs(a: Side, b: Side, distance: float, condition: str | None = None) -> DataFrame:
+    """(pk_a, pk_b, metres, geom_a, geom_b): pairs of valid shapes at most ``distance`` apart, 0 when they share a point."""
+    pairs = spatial_pairs(replace(a, reach=distance), b, condition=condition)
+    return pairs.withColumn("metres", G.distance(F.col("geom_a"), F.col("geom_b"))).where(F.col("metres") <= distance)
+
+
 def intersecting_pairs(a: Side, b: Side, cell: float | None = None) -> DataFrame:
     """(pk_a, pk_b, touch_only): pairs of valid shapes sharing at least one point."""
     p = spatial_pairs(a, b, cell).select("pk_a", "pk_b", G.pair(F.col("geom_a"), F.col("geom_b")).alias("r"))
