@@ -66,7 +66,7 @@ def mix_plan(sizes: DataFrame, most: int = MOST_REPEATS) -> DataFrame:
     `sizes` has source, place (0 to BUCKETS ** 2 - 1) and size.
     """
     targets = source_targets(sizes, most)
-    whole = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
+    whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     plan = targets.withColumn("whole", whole).withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
 
     coarse = sizes.groupBy("source", F.expr(f"place div {BUCKETS}").alias("high")).agg(F.sum("size").alias("words"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from parcelspark.llm.tables import extend_arrow
+from parcelspark.llm.tables import extend_arrow, written
 
 #: How a byte-level vocabulary of rank files splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,7 +50,8 @@ def length_histogram(counted: DataFrame) -> DataFrame:
     cut_tokens the rest, and quantile the share of documents that are no longer. An empty table has no rows.
     """
     lengths = counted.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("n_docs"), F.sum("n_tokens").alias("tokens"))
-    lengths = lengths.withColumn("block", F.expr(f"n_tokens div {BLOCK}"))
+    # Used twice below, so written: texts are encoded once.
+    lengths = written(lengths, "token-lengths").withColumn("block", F.expr(f"n_tokens div {BLOCK}"))
     longer = W.orderBy(F.desc("block")).rowsBetween(W.unboundedPreceding, -1)
     every = W.partitionBy()
     blocks = lengths.groupBy("block").agg(F.sum("n_docs").alias("d"), F.sum("tokens").alias("t")).select(
