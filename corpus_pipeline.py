@@ -1,4 +1,10 @@
-"""From raw documents to a training mix: low quality, copies, benchmark passages and personal data go, sources are balanced."""
+"""From raw documents to a training mix: low quality, copies, benchmark passages and personal data go, sources are balanced.
+
+Every stage takes documents (doc_id, text, source) with any further columns, whatever their names, and keeps all
+columns. Null and empty texts count as texts without words: they pass every stage that does not reject them for their
+quality, and the mix takes none of them from a source that has no words at all. Repeated rows are treated alike. An
+empty table stays empty.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +16,7 @@ from parcelspark.llm.jaccard_join import similar_groups
 from parcelspark.llm.quality import good_documents, learn_quality
 from parcelspark.llm.queries import surrogate_key
 from parcelspark.llm.source_mix import mix_sources
-from parcelspark.llm.surrogates import with_surrogates
+from parcelspark.llm.surrogates import replace_in_text
 from parcelspark.llm.tables import read, written
 
 
@@ -23,7 +29,7 @@ def keep_one_of_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keeps one document of each group of near copies: five-word shingles, similarity 0.8 or more."""
     groups = similar_groups(docs, length=5, percent=80)
     others = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(others, "doc_id", "left_anti").select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +39,7 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Puts surrogates in place of personal data and secrets."""
-    clean = with_surrogates(docs, surrogate_key(spark)).drop("n_private")
+    clean = replace_in_text(docs, surrogate_key(spark))
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
