@@ -63,7 +63,7 @@ def test_history_views(spark):
     assert latest == {1: (2, "Decided"), 2: (2, "Instruction")}
     late = [(r["scan_id"], r["permit_id"], r["newest_seen"]) for r in H.late_records(usable, order).collect()]
     assert late == [(3, 1, dt.date(2024, 1, 20))]
-    cursor = {r["scan_id"]: (r["sent"], r["cursor"]) for r in H.date_cursor(usable, order).collect()}
+    cursor = {r["scan_id"]: (r["sent"], r["cursor"]) for r in H.date_cursor(H.scan_dates(usable), order).collect()}
     assert cursor == {1: (None, dt.date(2024, 1, 5)), 2: (dt.date(2024, 1, 5), dt.date(2024, 1, 20)), 3: (dt.date(2024, 1, 20), dt.date(2024, 1, 20))}
     kept = {(r["scan_id"], r["permit_id"]) for r in H.in_date_bounds(usable, dt.date(2024, 1, 10), None, None).collect()}
     assert kept == {(2, 1), (2, 2), (3, 1)}
