@@ -81,6 +81,20 @@ def geojson(geom: Column) -> Column:
     return F.call_function("ps_geojson", geom)
 
 
+def cell_pieces(geom: Column, size: float) -> Column:
+    """array of struct(cx, cy, piece): a valid shape cut along a grid of `size` metres; NULL for others."""
+    return F.call_function("ps_cell_pieces", geom, F.lit(float(size)))
+
+
+def cell_parts(geom: Column, cx: Column, cy: Column, size: float) -> Column:
+    """array of struct(area, contacts): polygons of the land in one grid cell, with the stretches that reach its borders.
+
+    A contact is struct(upright, line, along, after, lo, hi): the grid line and its direction, the cell's place
+    along it, whether the land lies on the line's higher side, and where the stretch begins and ends.
+    """
+    return F.call_function("ps_cell_parts", geom, cx, cy, F.lit(float(size)))
+
+
 def union_agg(geom: Column) -> Column:
     """Aggregate union (MultiPolygon WKB); partial unions are built before the shuffle."""
     return F.call_function("ps_union_agg", geom)

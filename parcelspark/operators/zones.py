@@ -7,11 +7,18 @@ collected whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelspark.functions import geometry as G
 from parcelspark.operators import spatial_join as SJ
+from parcelspark.operators.components import components
+from parcelspark.session import written
+
+#: Edge in metres of the grid cells in which the land of a large group is united.
+UNION_CELL = 1000.0
+#: Land on both sides of a grid line is one part from this shared length on, in metres.
+LEAST_CONTACT = 1e-6
 
 
 def municipality_polygons(shapes: DataFrame) -> DataFrame:
@@ -83,18 +90,24 @@ def dissolve_zones(zone_polygons: DataFrame) -> DataFrame:
     )
 
 
-def coverage_by_code(zone_shapes: DataFrame, municipalities: DataFrame) -> DataFrame:
+def united_by_cell(df: DataFrame, keys: list[str], geom: str = "geom", cell: float = UNION_CELL) -> DataFrame:
+    """(keys, cx, cy, land): union of each group's shapes within every grid cell, so no task unites a whole group."""
+    cut = df.select(*keys, G.cell_pieces(F.col(geom), cell).alias("_pieces")).select(*keys, F.inline("_pieces"))
+    return cut.groupBy(*keys, "cx", "cy").agg(G.union_agg(F.col("piece")).alias("land"))
+
+
+def coverage_by_code(zone_shapes: DataFrame, municipalities: DataFrame, cell: float = UNION_CELL) -> DataFrame:
     """Per (municipality, zone type code): area of the union of that code's shapes inside it."""
     pieces = clipped_pieces(SJ.Side(zone_shapes, "sk"), SJ.Side(municipalities, "sk"))
     codes = zone_shapes.select(F.col("sk").alias("pk_a"), "zone_type_code")
     munis = municipalities.select(
         F.col("sk").alias("pk_b"), "insee_code", G.shape(F.col("geom")).getField("area").alias("_m_area")
     )
+    land = united_by_cell(pieces.join(codes, "pk_a"), ["pk_b", "zone_type_code"], "piece", cell)
     covered = (
-        pieces.join(codes, "pk_a")
+        land.select("pk_b", "zone_type_code", G.shape(F.col("land")).getField("area").alias("_area"))
         .groupBy("pk_b", "zone_type_code")
-        .agg(G.union_agg(F.col("piece")).alias("_u"))
-        .select("pk_b", "zone_type_code", G.shape(F.col("_u")).getField("area").alias("covered_area"))
+        .agg(F.sum("_area").alias("covered_area"))
     )
     return covered.join(munis, "pk_b").where(F.col("covered_area") > 0).select(
         "insee_code", "zone_type_code", "covered_area", (F.col("covered_area") / F.col("_m_area")).alias("share")
@@ -141,14 +154,41 @@ def inside_share(footprints: DataFrame, municipalities: DataFrame) -> DataFrame:
     )
 
 
-def union_by_group(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Count, summed area and the union's area and parts of footprints per group."""
-    u = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("footprints"), F.sum("area").alias("summed_area"), G.union_agg(F.col("geom")).alias("_u")
-    )
-    s = G.shape(F.col("_u"))
-    return u.select(*keys, "footprints", "summed_area", s.alias("_s")).select(
-        *keys, "footprints", "summed_area", F.col("_s.area").alias("union_area"), F.col("_s.parts").alias("parts")
+def _joined_parts(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """(node, via): polygons of neighbouring cells that share a stretch of the grid line between them.
+
+    `parts` has a `node` and its `contacts`. The stretches on one side of a line don't overlap each other, so a
+    stretch can only begin within the latest one that began before it on the other side.
+    """
+    contacts = parts.select(*keys, "node", F.inline("contacts"))
+    border = Window.partitionBy(*keys, "upright", "line", "along").orderBy("lo").rangeBetween(Window.unboundedPreceding, 0)
+
+    def latest(after: bool) -> Column:
+        return F.last(F.when(F.col("after") == after, F.struct("hi", "node")), ignorenulls=True).over(border)
+
+    met = contacts.select("node", "lo", "hi", F.when(F.col("after"), latest(False)).otherwise(latest(True)).alias("_o"))
+    met = met.where(F.least("hi", "_o.hi") - F.col("lo") > LEAST_CONTACT).select("node", F.col("_o.node").alias("via"))
+    return met.unionByName(met.select(F.col("via").alias("node"), "via"))
+
+
+def union_by_group(df: DataFrame, keys: list[str], cell: float = UNION_CELL) -> DataFrame:
+    """Count, summed area and the union's area and parts of footprints per group.
+
+    The union is built per grid cell. Its polygons are then counted once for all cells they reach.
+    """
+    parts = united_by_cell(df, keys, cell=cell).select(
+        *keys, G.cell_parts(F.col("land"), F.col("cx"), F.col("cy"), cell).alias("_parts")
+    )
+    parts = written(parts.select(*keys, F.inline("_parts")).withColumn("node", F.monotonically_increasing_id()), "cell-parts")
+    groups = components(_joined_parts(parts, keys), "node", "via").select("node", "component")
+    first = F.coalesce(F.col("component") == F.col("node"), F.lit(True)).cast("int")
+    land = parts.join(groups, "node", "left").select(
+        *keys, F.lit(0).alias("footprints"), F.lit(0.0).alias("summed_area"), F.col("area").alias("union_area"), first.alias("parts")
+    )
+    shapes = df.select(*keys, F.lit(1).alias("footprints"), F.col("area").alias("summed_area"), F.lit(0.0).alias("union_area"), F.lit(0).alias("parts"))
+    return shapes.unionByName(land).groupBy(*keys).agg(
+        F.sum("footprints").alias("footprints"), F.sum("summed_area").alias("summed_area"),
+        F.sum("union_area").alias("union_area"), F.sum("parts").cast("int").alias("parts"),
     )
 
 

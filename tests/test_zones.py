@@ -1,11 +1,14 @@
 """Zone overlays and parcel lineage on built rectangles whose answers are known in closed form."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from parcelspark.functions import geometry as G
 from parcelspark.operators import zones as Z
 from parcelspark.schemas import MUNICIPALITY_SHAPES, PARCEL_ARCHIVE, PARCELS, PERMIT_LINKS, ZONE_CATALOG, ZONE_POLYGONS
-from tests.helpers import rect
+from tests.helpers import polygon_wkb, rect
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +86,23 @@ def test_lineage_follows_positive_overlaps(spark):
     got = sorted((r["permit_id"], r["old_parcel_ref"], r["parcel_ref"]) for r in Z.lineage(links, archive, parcels).collect())
     # R2 touches R1B along an edge: touching does not count
     assert got == [(7, "R1", "R1A"), (7, "R1", "R1B"), (8, "R2", "R2")]
+
+
+def test_union_by_cells_equals_one_whole_union(spark):
+    G.use(spark)
+    r = random.Random(4)
+    shapes = [("tied", rect(0, 0, 10, 10)), ("tied", rect(10, 10, 20, 20)), ("tied", rect(20, 0, 30, 10)), ("tied", rect(30, 2, 31, 3))]
+    shapes += [(None, rect(-25, -25, 25, -15)), (None, rect(-25, 15, 25, 25)), (None, rect(-25, -15, -15, 15)), (None, rect(15, -15, 25, 15)), (None, rect(-1, -1, 1, 1))]
+    for _ in range(400):
+        x, y = r.uniform(-60, 60), r.uniform(-60, 60)
+        shapes.append((r.choice("abc"), polygon_wkb([[(x, y), (x + r.uniform(1, 12), y + r.uniform(-1, 1)), (x + r.uniform(0, 9), y + r.uniform(2, 9))]])))
+    df = spark.createDataFrame(shapes, "town string, geom binary").withColumn("area", G.shape(F.col("geom")).getField("area"))
+    whole = df.groupBy("town").agg(F.count("*").alias("n"), F.sum("area").alias("summed"), G.union_agg(F.col("geom")).alias("u"))
+    whole = {t[0]: tuple(t)[1:] for t in whole.withColumn("s", G.shape(F.col("u"))).select("town", "n", "summed", "s.area", "s.parts").collect()}
+    for cell in (10.0, 7.3, 1000.0):
+        got = {t[0]: tuple(t)[1:] for t in Z.union_by_group(df, ["town"], cell).collect()}
+        assert got.keys() == whole.keys()
+        for town, figures in got.items():
+            assert figures == pytest.approx(whole[town], rel=1e-9), (cell, town)
+    assert whole["tied"][3] == 3 and whole[None][3] == 2
+    assert Z.union_by_group(df.where("false"), ["town"]).count() == 0
