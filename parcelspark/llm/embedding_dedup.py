@@ -41,13 +41,28 @@ class MultiIndex:
     def __init__(self, sample: np.ndarray, centres: int, cosine: float) -> None:
         sample, random = _unit(sample), np.random.default_rng(5)
         self.cut, centres = sample.shape[1] // 2, min(centres, len(sample))
-        self.books = [self._means(half, centres, random) for half in (sample[:, : self.cut], sample[:, self.cut :])]
+        # Vectors that shaped the codebooks lie closer to their centres than others, so a part is kept to measure with.
+        fit = sample[: max(centres, len(sample) // 2)]
+        self.books = [self._means(half, centres, random) for half in (fit[:, : self.cut], fit[:, self.cut :])]
         self.visits = self.cells = centres * centres
-        away = random.normal(size=sample.shape)
-        away = _unit(away - (away * sample).sum(axis=1, keepdims=True) * sample + 1e-12)
-        near = cosine * sample + np.sqrt(1 - cosine**2) * away
-        place = np.argmax(self.nearest(sample) == self.nearest(near, 1), axis=1)
-        self.visits = int(np.quantile(place, RECALL, method="higher")) + 1
+        asked = sample[len(fit) :] if len(sample) > len(fit) else sample
+        cells = self.nearest(asked)
+        places = [np.argmax(cells == self.nearest(near, 1), axis=1) for near in self._partners(asked, cosine, random)]
+        self.visits = max(int(np.quantile(place, RECALL, method="higher")) for place in places) + 1
+
+    @staticmethod
+    def _partners(vectors: np.ndarray, cosine: float, random: np.random.Generator) -> list[np.ndarray]:
+        """For each vector, partners at exactly the threshold: towards the most similar other vector, towards any other, and anywhere.
+
+        Real neighbours differ where the data vary, which moves them over more cells than a random direction does.
+        """
+        alike = vectors @ vectors.T
+        alike[alike > 1 - 1e-6] = -1
+        found = []
+        for other in (vectors[alike.argmax(axis=1)], np.roll(vectors, 1, axis=0), random.normal(size=vectors.shape)):
+            away = other - (other * vectors).sum(axis=1, keepdims=True) * vectors
+            found.append(cosine * vectors + np.sqrt(1 - cosine**2) * _unit(away + 1e-12))
+        return found
 
     @staticmethod
     def _means(half: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:

@@ -8,7 +8,7 @@ import pytest
 
 from parcelspark.llm import decontaminate as D
 from parcelspark.llm import jaccard_join as J
-from parcelspark.llm.embedding_dedup import similar_vectors
+from parcelspark.llm.embedding_dedup import MultiIndex, similar_vectors
 from parcelspark.llm.repeated_spans import remove_repeats
 from tests.llm.rows import SCHEMA, documents, sentence, words
 
@@ -123,3 +123,23 @@ def test_embedding_groups(spark):
     got = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in similar_vectors(spark.createDataFrame(rows, schema)).collect()}
     assert got == {i: (count[i], group[i], group[i] == i) for i, *_ in rows}
     assert similar_vectors(spark.createDataFrame([], schema)).count() == 0
+
+
+@pytest.mark.parametrize("centres", [5, 64])
+def test_neighbours_where_the_data_vary_are_met(centres):
+    """Vectors near a few directions, with partners at the threshold along these same directions."""
+    random = np.random.default_rng(1)
+    few = np.linalg.qr(random.normal(size=(64, 12)))[0].T
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    def draw(count):
+        return unit(random.normal(size=(count, 12)) @ few + 0.02 * random.normal(size=(count, 64)))
+
+    index = MultiIndex(draw(4096), centres, 0.93)
+    asked, away = draw(2000), draw(2000)
+    away = unit(away - (away * asked).sum(axis=1, keepdims=True) * asked)
+    partners = 0.93 * asked + np.sqrt(1 - 0.93**2) * away
+    met = (index.nearest(asked) == index.nearest(partners, 1)).any(axis=1).mean()
+    assert met >= 0.97 and index.visits < centres**2
