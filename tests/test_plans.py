@@ -20,7 +20,8 @@ def test_spatial_join_is_an_equi_join(spark):
     G.use(spark)
     a = SJ.Side(read_table(spark, root, "parcels"), "sk")
     b = SJ.Side(read_table(spark, root, "zone_polygons"), "sk")
-    for df in (SJ.overlay(a, b, cell=100.0), SJ.intersecting_pairs(a, b, cell=100.0)):
+    # overlay() sorts these rows once they are written, so the join is in the plan that makes them
+    for df in (SJ.overlay_rows(a, b, cell=100.0), SJ.intersecting_pairs(a, b, cell=100.0)):
         text = plan_text(df)
         assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
         assert "HashJoin" in text or "SortMergeJoin" in text
