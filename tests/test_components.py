@@ -38,3 +38,12 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "permit_id long, parcel_ref string")
     got = {r["permit_id"]: (r["component"], r["size"]) for r in components(df).collect()}
     assert got == union_find(edges)
+
+
+def test_long_chains_keep_the_size_estimate_small(spark):
+    order = list(range(400))
+    random.Random(5).shuffle(order)
+    edges = [(p, ref) for ref, p in enumerate(order)] + [(p, ref + 1) for ref, p in enumerate(order)]
+    found = components(spark.createDataFrame(edges, "permit_id long, parcel_ref long"))
+    assert {tuple(r) for r in found.collect()} == {(p, 0, 400) for p in order}
+    assert int(str(found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1 << 64
