@@ -19,6 +19,8 @@ from parcelspark.session import written
 UNION_CELL = 1000.0
 #: Land on both sides of a grid line is one part from this shared length on, in metres.
 LEAST_CONTACT = 1e-6
+#: Shared land of less than this many square metres is rounding where shapes that only touch were cut.
+LEAST_AREA = 1e-4
 
 
 def municipality_polygons(shapes: DataFrame) -> DataFrame:
@@ -121,16 +123,15 @@ def exposure(footprints: DataFrame, zone_shapes: DataFrame) -> DataFrame:
     id are kept), else by permit_id.
     """
     key = "fp_key" if "fp_key" in footprints.columns else "permit_id"
-    pieces = clipped_pieces(SJ.Side(footprints, key), SJ.Side(zone_shapes, "sk"))
-    codes = zone_shapes.select(F.col("sk").alias("pk_b"), "zone_type_code")
+    # A code's land is united per grid cell first: its pieces are small and share no land, so their areas add up
+    # and no footprint is held against a whole zone.
+    land = united_by_cell(zone_shapes, ["zone_type_code"]).withColumn("sk", F.monotonically_increasing_id())
+    land = written(land.select("sk", "zone_type_code", "land"), "zone-land")
+    codes = land.select(F.col("sk").alias("pk_b"), "zone_type_code")
     fp_area = footprints.select(F.col(key).alias("pk_a"), "permit_id", F.col("area").alias("_fp_area"))
-    per_code = (
-        pieces.join(codes, "pk_b")
-        .groupBy("pk_a", "zone_type_code")
-        .agg(G.union_agg(F.col("piece")).alias("_u"))
-        .select("pk_a", "zone_type_code", G.shape(F.col("_u")).getField("area").alias("area"))
-    )
-    return per_code.join(fp_area, "pk_a").where(F.col("area") > 0).select(
+    shared = SJ.overlay_rows(SJ.Side(footprints, key), SJ.Side(land, "sk", "land"))
+    per_code = shared.join(codes, "pk_b").groupBy("pk_a", "zone_type_code").agg(F.sum("area").alias("area"))
+    return per_code.join(fp_area, "pk_a").where(F.col("area") > LEAST_AREA).select(
         "permit_id", "zone_type_code", "area", (F.col("area") / F.col("_fp_area")).alias("share")
     )
 
