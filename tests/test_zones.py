@@ -106,3 +106,15 @@ def test_union_by_cells_equals_one_whole_union(spark):
             assert figures == pytest.approx(whole[town], rel=1e-9), (cell, town)
     assert whole["tied"][3] == 3 and whole[None][3] == 2
     assert Z.union_by_group(df.where("false"), ["town"]).count() == 0
+
+
+def test_exposure_holds_footprints_against_small_pieces_of_zones(spark, monkeypatch):
+    G.use(spark)
+    sides, overlay_rows = [], Z.SJ.overlay_rows
+    monkeypatch.setattr(Z.SJ, "overlay_rows", lambda a, b: sides.append(b) or overlay_rows(a, b))
+    zones = [(1, "U", rect(0, 0, 4500, 4500)), (2, "U", rect(500, 500, 5000, 5000)), (3, None, rect(1010, 0, 3000, 3000)), (4, "N", rect(990, 1020, 1010, 1500))]
+    zones = spark.createDataFrame(zones, "sk long, zone_type_code string, geom binary")
+    land = spark.createDataFrame([(7, 600.0, rect(990, 1000, 1020, 1020))], "permit_id long, area double, geom binary")
+    found = {r["zone_type_code"]: (round(r["area"], 6), round(r["share"], 6)) for r in Z.exposure(land, zones).collect()}
+    assert found == {"U": (600.0, 1.0), None: (200.0, round(1 / 3, 6))}
+    assert sides[0].df.select(F.max(G.extent(F.col(sides[0].geom)))).first()[0] <= Z.UNION_CELL
