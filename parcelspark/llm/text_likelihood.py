@@ -29,8 +29,8 @@ from parcelspark.llm.words import Words, mix, split_words, text_slices
 FREQUENT = 200_000
 #: Bytes of text whose words are counted together.
 COUNT_BYTES = 8 << 20
-#: Distinct words, and rounds over them, that the piece weights start from.
-START_WORDS, START_ROUNDS = 50_000, 4
+#: Rounds of expectation maximisation over all distinct training words that the piece weights come from.
+ROUNDS = 5
 #: Key of the end of a text, which counts as a token.
 END = 0
 
@@ -98,12 +98,12 @@ def _all_uses(table: DataFrame, pieces: Pieces, start: np.ndarray) -> np.ndarray
 
 
 def _expected_pieces(table: DataFrame, pieces: Pieces) -> np.ndarray:
-    """Expected uses of every piece over all distinct training words, from weights that fit a sample of them."""
-    table = table.where("count > 0").select("key", "word")
-    sample, start = table.orderBy("key").limit(START_WORDS).toArrow().column("word").combine_chunks(), pieces.uniform
-    for _ in range(START_ROUNDS):
-        start = pieces.weights(_uses(sample, np.ones(len(sample)), pieces, start))
-    return _all_uses(table.select(F.lit(0).alias("model"), "word", F.lit(1).alias("times")), pieces, start)
+    """Expected uses of every piece over all distinct training words, from weights that fit all of them."""
+    words = table.where("count > 0").select(F.lit(0).alias("model"), "word", F.lit(1).alias("times"))
+    uses = _all_uses(words, pieces, pieces.uniform)
+    for _ in range(ROUNDS - 1):
+        uses = _all_uses(words, pieces, pieces.weights(uses))
+    return uses
 
 
 def _language_weights(table: DataFrame, labelled: DataFrame, languages: list[str], pieces: Pieces) -> np.ndarray:

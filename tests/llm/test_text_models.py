@@ -153,3 +153,13 @@ def test_remembered_words_do_not_change_scores():
         for scorer in (TextScorer(pieces, pieces.uniform, most) for most in (1000, 3, 0))
     ]
     assert np.allclose(found[0], found[1]) and np.allclose(found[0], found[2]) and found[0][1] == 0
+
+
+def test_every_distinct_word_shapes_the_piece_weights(spark, pieces):
+    made = [f"made{i:05x}up" for i in range(60_000)]  # Made up for the test.
+    table = spark.createDataFrame(pa.table({"key": range(len(made)), "word": pa.array([x.encode() for x in made]), "count": [1] * len(made)}))
+    start, column = pieces.uniform, pa.array([x.encode() for x in made])
+    for _ in range(text_likelihood.ROUNDS):
+        uses = text_likelihood._uses(column, np.ones(len(made)), pieces, start)
+        start = pieces.weights(uses)
+    assert np.allclose(text_likelihood._expected_pieces(table, pieces), uses, rtol=1e-6, atol=1e-6)
