@@ -43,6 +43,15 @@ def test_jaccard_groups(spark, monkeypatch, length, percent, block):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_jaccard_groups_of_long_chains_keep_the_size_estimate_small(spark):
+    order = list(range(1, 121))
+    np.random.default_rng(4).shuffle(order)
+    rows = [(i, " ".join(f"w{k}" for k in range(10 * at, 10 * at + 300))) for at, i in enumerate(order)]  # each text is near to the next
+    found = J.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["component_id"] for r in found.collect()} == {1}
+    assert int(str(found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1 << 200
+
+
 def test_jaccard_groups_of_nothing(spark):
     assert J.similar_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
