@@ -50,3 +50,19 @@ def test_missing_reasons(tables):
     permits, archive = tables
     got = {(r["permit_id"], r["parcel_ref"]): r["reason"] for r in FPR.missing_parcel_refs(permits, archive).collect()}
     assert got == {(2, "R2"): "invalid", (2, "R9"): "unknown", (3, "R5"): "null_geometry"}
+
+
+def test_an_estate_listed_by_most_permits_is_not_shuffled_for_each(spark, monkeypatch):
+    monkeypatch.setattr(FPR, "OFTEN_LISTED", 5)
+    monkeypatch.setattr(FPR, "MOST_OFTEN_LISTED", 4)
+    permits = spark.createDataFrame([stored_permit(i, i, f"P{i}", f"R{i % 20},ESTATE") for i in range(60)], PERMIT_STORE)
+    parcels = [(i, None, f"R{i}", None, None, rect(i, 0, i + 1, 1)) for i in range(19)]
+    archive = spark.createDataFrame([*parcels, (99, None, "ESTATE", None, None, rect(0, 1, 100, 11))], PARCEL_ARCHIVE)
+    built = FPR.build_footprints(permits, archive)
+    text = built._jdf.queryExecution().optimizedPlan().toString()
+    # The estate joins after the last dealing by permit, and by broadcast.
+    assert text.index("strategy=broadcast") < text.index("RepartitionByExpression")
+    got = {r["permit_id"]: (r["found_parcels"], r["complete"], r["area"], r["parts"]) for r in built.collect()}
+    assert got == {i: (2, True, 1001.0, 1) if i % 20 < 19 else (1, False, 1000.0, 1) for i in range(60)}
+    monkeypatch.setattr(FPR, "LINKS_PER_TASK", 2)
+    assert FPR.build_footprints(permits, archive).rdd.getNumPartitions() >= 117 // 2
