@@ -2,7 +2,7 @@
 
 from parcelspark.functions import geometry as G
 from parcelspark.functions.parcels import explode_parcel_list
-from parcelspark.jobs import feed, footprints, overlay, reports
+from parcelspark.jobs import feed, footprints, overlay, reports, steps
 from parcelspark.operators import footprints as FPR
 from parcelspark.operators import merge as M
 from parcelspark.operators import spatial_join as SJ
@@ -75,3 +75,7 @@ def test_rows_of_a_hot_parcel_ref_are_split(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_links_take_the_area_measured_once_for_their_ref(spark):
+    assert "ps_" not in plan_text(steps.link_attach_geometry(spark, data_dir("sf0.001")))
