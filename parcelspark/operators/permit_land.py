@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelspark.functions import geometry as G
-from parcelspark.functions.parcels import parcel_refs
+from parcelspark.functions.parcels import explode_parcel_list, parcel_refs
 from parcelspark.operators import spatial_join as SJ
-from parcelspark.operators.footprints import build_footprints
+from parcelspark.operators.footprints import build_footprints, ref_geometries
 from parcelspark.session import written
 
 
@@ -17,18 +17,33 @@ def neighbours(permits: DataFrame, archive: DataFrame, parcels: DataFrame, dista
 
     A parcel is the permit's own if the permit lists its ref, or if more than half of it lies inside the
     footprint, as with parcels renumbered since. Distances are exact and count from every part of a footprint.
+
+    A footprint is as far from a parcel as the nearest ref it unites. So distances are measured once for each ref, not
+    again for every permit that lists it, and refs that lie far apart don't span one large box.
     """
-    land = build_footprints(permits, archive, keys=("sk",)).select("sk", "geom")
-    refs = permits.select("sk", "permit_id", F.coalesce(parcel_refs(F.col("parcel_list")), F.array().cast("array<string>")).alias("refs"))
-    land = written(land.join(refs, "sk"), "permit-land")
-    near = SJ.near_pairs(SJ.Side(land, "sk"), SJ.Side(parcels, "sk"), distance, "NOT coalesce(array_contains(a.refs, b.parcel_ref), false)")
+    links = explode_parcel_list(permits.select("sk", "parcel_list"), ("sk",)).withColumnRenamed("parcel_ref", "ref")
+    land = ref_geometries(archive, links.withColumnRenamed("ref", "parcel_ref")).where("ref_geom IS NOT NULL")
+    near = SJ.near_pairs(SJ.Side(land, "parcel_ref", "ref_geom"), SJ.Side(parcels, "sk"), distance)
     inside = F.when(F.col("metres") == 0, G.pair(F.col("geom_a"), F.col("geom_b"))["area"]).otherwise(0.0)
-    measured = near.select("pk_a", "pk_b", "metres", inside.alias("inside"), G.shape(F.col("geom_b"))["area"].alias("area"))
-    around = measured.where("2 * inside <= area")
-    permit = land.select(F.col("sk").alias("pk_a"), "permit_id")
+    near = near.select(F.col("pk_a").alias("ref"), "pk_b", "metres", inside.alias("inside"), G.measures(F.col("geom_b"))["area"].alias("area"))
+    near = written(near, "near-refs")
+    around = links.join(near, "ref").groupBy("sk", "pk_b").agg(
+        F.min("metres").alias("metres"), F.max("inside").alias("most"), F.sum("inside").alias("all"), F.max("area").alias("area")
+    ).where("2 * most <= area")
+    refs = F.coalesce(parcel_refs(F.col("parcel_list")), F.array().cast("array<string>"))
+    permit = permits.select("sk", "permit_id", refs.alias("refs"))
     parcel = parcels.select(F.col("sk").alias("pk_b"), "parcel_ref", "cadastre_id")
-    return around.join(permit, "pk_a").join(parcel, "pk_b").select(
-        F.col("pk_a").alias("permit_sk"), "permit_id", F.col("pk_b").alias("parcel_sk"), "parcel_ref", "cadastre_id", "metres"
+    around = around.join(permit, "sk").join(parcel, "pk_b").where("NOT coalesce(array_contains(refs, parcel_ref), false)")
+    around = written(around.drop("refs"), "around-permits")
+    # Refs may overlap each other. Where only several of them together could cover half a parcel, their union decides.
+    unsure = around.where("2 * all > area").select("sk", "pk_b", "area")
+    pieces = unsure.join(links, "sk").join(near.where("inside > 0").select("ref", "pk_b"), ["ref", "pk_b"])
+    pieces = pieces.join(land.select(F.col("parcel_ref").alias("ref"), "ref_geom"), "ref").join(parcels.select(F.col("sk").alias("pk_b"), "geom"), "pk_b")
+    pieces = pieces.select("sk", "pk_b", "area", G.intersection(F.col("ref_geom"), F.col("geom")).alias("piece"))
+    covered = pieces.groupBy("sk", "pk_b", "area").agg(G.union_agg(F.col("piece")).alias("_u"))
+    own = covered.select("sk", "pk_b", "area", G.measures(F.col("_u"))["area"].alias("covered")).where("2 * covered > area")
+    return around.join(own.select("sk", "pk_b"), ["sk", "pk_b"], "left_anti").select(
+        F.col("sk").alias("permit_sk"), "permit_id", F.col("pk_b").alias("parcel_sk"), "parcel_ref", "cadastre_id", "metres"
     )
 
 

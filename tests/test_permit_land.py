@@ -12,6 +12,7 @@ from parcelspark.functions import geometry as G
 from parcelspark.operators import feed_history as H
 from parcelspark.operators import permit_land as L
 from parcelspark.schemas import PARCEL_ARCHIVE, PARCELS, PERMIT_STORE
+from parcelspark.session import written
 from tests.fixtures import stored_permit
 from tests.helpers import rect
 
@@ -100,6 +101,21 @@ def test_neighbours_against_all_pairs(spark):
     assert len(expected) > 20
 
 
+def test_neighbours_of_scattered_and_overlapping_refs(spark, monkeypatch):
+    """P1's refs overlap, lie far apart and cover 40 % of parcel 1 together, 60 % of parcel 2; P2 has one of them."""
+    G.use(spark)
+    archive = [(1, None, "A", None, None, rect(0, 0, 40, 10)), (2, None, "B", None, None, rect(10, 0, 40, 10)),
+               (3, None, "C", None, None, rect(5000, 0, 5030, 10)), (4, None, "D", None, None, rect(5030, 0, 5060, 10))]
+    current = [(1, "G1", "new1", None, rect(0, 0, 100, 10)), (2, "G2", "new2", None, rect(5000, 0, 5100, 10)),
+               (3, "G3", "between", None, rect(2500, 0, 2600, 10)), (4, "G4", "near", None, rect(5063, 0, 5070, 10))]
+    permits = [permit(1, "A,B,C,D"), permit(2, "C")]
+    measured = []
+    monkeypatch.setattr(L, "written", lambda df, name: measured.append((name, (out := written(df, name)).count())) or out)
+    got = L.neighbours(spark.createDataFrame(permits, PERMIT_STORE), spark.createDataFrame(archive, PARCEL_ARCHIVE), spark.createDataFrame(current, PARCELS))
+    assert dict(measured)["near-refs"] == 5    # C and its neighbours are measured once, not for both permits
+    assert sorted((r["permit_sk"], r["parcel_sk"], round(r["metres"], 6)) for r in got.collect()) == [(1, 1, 0.0), (1, 4, 3.0), (2, 2, 0.0)]
+
+
 def lambert93(lon, lat):
     """Forward projection of the Lambert-93 definition, in metres."""
     a, f = 6378137.0, 1 / 298.257222101
