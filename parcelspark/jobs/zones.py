@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelspark.functions import geometry as G
+from parcelspark.functions.parcels import explode_parcel_list
 from parcelspark.operators import analytics as A
 from parcelspark.operators import footprints as FPR
 from parcelspark.operators import spatial_join as SJ
 from parcelspark.operators import zones as Z
-from parcelspark.session import scratch_path
+from parcelspark.session import scratch_path, written
 from parcelspark.sources.tables import read_table
 
 
@@ -113,8 +114,13 @@ def decision_rate_by_zone(spark: SparkSession, root: str) -> DataFrame:
 
 def municipality_footprint_area(spark: SparkSession, root: str) -> DataFrame:
     """Per municipality: footprints, their summed area, and the area and parts of their union."""
-    fps = _with_municipality(_footprints(spark, root), _named(spark, root))
-    return Z.union_by_group(fps, ["municipality"])
+    named = written(_named(spark, root), "permit-municipalities")
+    fps = _with_municipality(_footprints(spark, root), named)
+    # The refs of a municipality's permits cover the same land as their footprints, and each counts once.
+    links = explode_parcel_list(_t(spark, root, "permit_store"))
+    listed = _with_municipality(links, named).select("municipality", "parcel_ref").distinct()
+    refs = FPR.attach_parcels(listed, _t(spark, root, "parcel_archive")).where("ref_geom IS NOT NULL")
+    return Z.union_by_group(fps, ["municipality"], land=refs.select("municipality", F.col("ref_geom").alias("geom")))
 
 
 def section_outlines(spark: SparkSession, root: str) -> DataFrame:

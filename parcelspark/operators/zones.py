@@ -172,12 +172,13 @@ def _joined_parts(parts: DataFrame, keys: list[str]) -> DataFrame:
     return met.unionByName(met.select(F.col("via").alias("node"), "via"))
 
 
-def union_by_group(df: DataFrame, keys: list[str], cell: float = UNION_CELL) -> DataFrame:
+def union_by_group(df: DataFrame, keys: list[str], cell: float = UNION_CELL, land: DataFrame | None = None) -> DataFrame:
     """Count, summed area and the union's area and parts of footprints per group.
 
-    The union is built per grid cell. Its polygons are then counted once for all cells they reach.
+    The union is built per grid cell. Its polygons are then counted once for all cells they reach. ``land`` (keys, geom)
+    may give the shapes that cover the same land as the footprints, when these share many.
     """
-    parts = united_by_cell(df, keys, cell=cell).select(
+    parts = united_by_cell(df if land is None else land, keys, cell=cell).select(
         *keys, G.cell_parts(F.col("land"), F.col("cx"), F.col("cy"), cell).alias("_parts")
     )
     parts = written(parts.select(*keys, F.inline("_parts")).withColumn("node", F.monotonically_increasing_id()), "cell-parts")

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelspark.functions import geometry as G
+from parcelspark.jobs import zones as jobs
 from parcelspark.operators import zones as Z
 from parcelspark.schemas import MUNICIPALITY_SHAPES, PARCEL_ARCHIVE, PARCELS, PERMIT_LINKS, ZONE_CATALOG, ZONE_POLYGONS
+from tests.fixtures import square_archive, stored_permit, write_tables
 from tests.helpers import polygon_wkb, rect
 
 
@@ -118,3 +120,12 @@ def test_exposure_holds_footprints_against_small_pieces_of_zones(spark, monkeypa
     found = {r["zone_type_code"]: (round(r["area"], 6), round(r["share"], 6)) for r in Z.exposure(land, zones).collect()}
     assert found == {"U": (600.0, 1.0), None: (200.0, round(1 / 3, 6))}
     assert sides[0].df.select(F.max(G.extent(F.col(sides[0].geom)))).first()[0] <= Z.UNION_CELL
+
+
+def test_land_that_many_permits_share_is_united_once_per_municipality(spark, tmp_path, monkeypatch):
+    stored = [stored_permit(i, i, f"P{i}", "R1,R3") for i in range(30)]
+    root = write_tables(spark, str(tmp_path), stored=stored, archive=square_archive())
+    united, plain = [], Z.united_by_cell
+    monkeypatch.setattr(Z, "united_by_cell", lambda df, *args, **more: united.append(df.count()) or plain(df, *args, **more))
+    assert [tuple(r) for r in jobs.municipality_footprint_area(spark, root).collect()] == [("00001", 30, 60.0, 2.0, 2)]
+    assert united == [2]
