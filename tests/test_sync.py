@@ -153,6 +153,22 @@ def test_a_scan_of_one_permit_writes_only_its_buckets(spark, tmp_path):
     assert sorted(second.footprints.drop("geom").collect()) == sorted(whole.footprints.drop("geom").collect())
 
 
+def test_a_run_adds_only_the_footprints_it_rebuilds(spark, tmp_path, monkeypatch):
+    stored = [stored_permit(i, i, f"P{i}", "R1" if i % 2 else "R3,R4") for i in range(40)]
+    feed = [page(1, 1, 0, 5, []), *[page(n, n, 0, 5, [record(7, "P7", lists)]) for n, lists in ((2, "R4"), (3, "R9"), (4, "R3, R4"))]]
+    root = write_tables(spark, str(tmp_path / "tables"), feed, stored, archive=square_archive())
+    inp, store = J.Inputs(spark, root), S.RunStore(str(tmp_path / "runs"), buckets=2)
+    monkeypatch.setattr(S, "MERGED_RUNS", 2)
+    snap, added = inp.base(), []
+    for scan_id, area in ((1, 1.0), (2, 1.0), (3, None), (4, 2.0)):
+        snap = S.sync_scan(spark, store, inp.pages, scan_id, snap, inp.parcels, inp.archive)
+        own = {b: n for b, n in snap.manifest["folders"]["footprints"].items() if n == snap.run_no}
+        added.append(store.table(spark, own, "footprints").count())
+        found = {r["permit_id"]: r["area"] for r in snap.footprints.collect()}
+        assert found.get(7) == area and len(found) == (40 if area else 39)
+    assert added == [40, 1, 0, 40]    # the last run merges the parts of those before
+
+
 def test_readers_keep_later_scans_while_a_late_one_is_applied(spark, tmp_path):
     pages = [page(1, 1, 0, 5, [record(1, "P1")]), page(2, 2, 0, 5, [record(2, "P2")])]
     root = write_tables(spark, str(tmp_path / "tables"), pages)
