@@ -95,7 +95,8 @@ _COORDINATES = "struct<id:bigint,geometry:struct<coordinates:array<array<array<a
 def write_map(permits: DataFrame, archive: DataFrame, path: str) -> None:
     """Writes each permit's footprint as a GeoJSON feature a line, in longitude and latitude, in a folder for each municipality.
 
-    Folder names are ``area=in <municipality>``, and ``area=unknown`` for permits that name none.
+    Folder names are ``area=in <municipality>``, and ``area=unknown`` for permits that name none. Files are gzipped. Shapes are
+    sorted into folders as stored and become text afterwards, which is several times longer.
     """
     land = build_footprints(permits, archive, keys=("sk",)).select("sk", "complete", "geom")
     about = permits.select("sk", "municipality", "permit_id", "permit_name", "stage", "decision")
@@ -105,8 +106,8 @@ def write_map(permits: DataFrame, archive: DataFrame, path: str) -> None:
         F.lit(',"properties":'), properties, F.lit("}"),
     )
     area = F.coalesce(F.concat(F.lit("in "), F.col("municipality")), F.lit("unknown"))
-    rows = land.join(about, "sk").select(feature.alias("feature"), area.alias("area"))
-    rows.hint("rebalance", F.col("area")).write.partitionBy("area").text(path)
+    rows = land.join(about, "sk").withColumn("area", area).hint("rebalance", F.col("area"))
+    rows.select(feature.alias("feature"), "area").write.partitionBy("area").text(path, compression="gzip")
 
 
 def read_map(features: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Status history, refilings, neighbours and the map against brute force on small made-up tables."""
 
 import datetime as dt
+import gzip
 import json
 import math
 import os
@@ -146,6 +147,9 @@ def test_map_files(spark, tmp_path):
     path = str(tmp_path / "map")
     L.write_map(spark.createDataFrame(rows, PERMIT_STORE), archive, path)
     assert len([x for x in os.listdir(path) if x.startswith("area=")]) == 3
+    files = [os.path.join(at, x) for at, _, names in os.walk(path) for x in names if x.startswith("part-")]
+    features = [json.loads(line) for x in files for line in gzip.open(x, "rt", encoding="utf-8")]  # files are compressed
+    assert sorted(f["id"] for f in features) == [1, 2, 3]
     got = {r["sk"]: r for r in L.read_map(spark.read.schema("value string, area string").text(path)).collect()}
     assert {k: (r["municipality"], r["parts"]) for k, r in got.items()} == {1: (None, 1), 2: ("", 2), 3: ("unknown", 1)}
     assert abs(got[1]["west"] - 2.35) < 1e-4 and abs(got[1]["south"] - 48.85) < 1e-4
