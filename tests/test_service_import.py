@@ -6,10 +6,12 @@ import json
 import pytest
 
 from parcelspark.jobs import sync as J
+from parcelspark.operators import merge as M
 from parcelspark.plans import feed_import as FI
 from parcelspark.plans import service_import as SI
 from parcelspark.plans import sync as S
 from parcelspark.schemas import FEED_PAGES
+from parcelspark.session import written
 from parcelspark.streaming import feed_stream as FS
 from tests.fixtures import page, record, square_archive, stored_permit, write_tables
 
@@ -71,7 +73,7 @@ def test_restarted_stream_asks_from_the_stored_day(spark, tmp_path, service):
     assert {x["dateModification"] for x in asked()[before:]} == {today}
 
 
-def test_imports_of_landed_answers(spark, tmp_path):
+def test_imports_of_landed_answers(spark, tmp_path, monkeypatch):
     """The second scan lacks a page; stopping between imports changes nothing."""
     scans = [
         page(1, 1, 0, 5, [record(1, "P1", "R3", modified="2024-02-01"), record(2, "P2", "R1,R4", modified="2024-01-20")]),
@@ -87,4 +89,7 @@ def test_imports_of_landed_answers(spark, tmp_path):
     day = dt.date(2024, 2, 1)
     expected = [(1, None, day, 2, 0, 2, 1, 1, 0, 3, 2), (3, day, day, 2, 1, 1, 1, 0, 0, 2, 2)]
     assert [tuple(r) for r in J.import_from_service(spark, root, store).collect()] == expected
+    kept = []
+    monkeypatch.setattr(M, "written", lambda df, name: kept.append(name) or written(df, name))
     assert [tuple(r) for r in J.import_from_service(spark, root).collect()] == expected
+    assert kept.count("current-ids") == 1    # the parcels are read once for all imports
