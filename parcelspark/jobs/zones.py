@@ -20,13 +20,15 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def _footprints(spark: SparkSession, root: str) -> DataFrame:
-    """Footprints of the stored permits (with geometry), materialised once for this job."""
-    path = scratch_path(spark, "footprints")
-    built = FPR.build_footprints(_t(spark, root, "permit_store"), _t(spark, root, "parcel_archive"))
+def _footprints(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Footprints of the stored permits (with geometry), materialised once for this job, and the parcels they unite."""
+    links = explode_parcel_list(_t(spark, root, "permit_store"))
+    archive = _t(spark, root, "parcel_archive")
+    refs = FPR.ref_geometries(archive, links)
+    built = FPR.dissolve(FPR.attach_by_permit(links, archive, refs=refs), with_refs=True)
     # A row key of its own: permits stored without an id still get one footprint each.
-    built.withColumn("fp_key", F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    built = written(built.withColumn("fp_key", F.monotonically_increasing_id()), "footprints")
+    return built, refs
 
 
 def _named(spark: SparkSession, root: str) -> DataFrame:
@@ -86,19 +88,22 @@ def zone_overlap_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def permit_zone_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Zone type codes each permit footprint falls in, with area and share of the footprint."""
-    return Z.exposure(_footprints(spark, root), _coded_shapes(spark, root))
+    fps, refs = _footprints(spark, root)
+    return Z.exposure(fps, _coded_shapes(spark, root), FPR.land_shapes(fps, refs, Z.UNION_CELL))
 
 
 def footprint_outside_municipality(spark: SparkSession, root: str) -> DataFrame:
     """Footprints lying partly or wholly outside the municipality their permit names."""
-    fps = _with_municipality(_footprints(spark, root), _named(spark, root))
+    fps = _with_municipality(_footprints(spark, root)[0], _named(spark, root))
     return Z.inside_share(fps, Z.municipality_polygons(_t(spark, root, "municipality_shapes")))
 
 
 def decision_rate_by_zone(spark: SparkSession, root: str) -> DataFrame:
     """Refusal rate of decided permits per zone type code of their footprint."""
     permits = _t(spark, root, "permit_store")
-    exposed = Z.exposure(_footprints(spark, root), _coded_shapes(spark, root)).select("permit_id", "zone_type_code")
+    fps, refs = _footprints(spark, root)
+    land = FPR.land_shapes(fps, refs, Z.UNION_CELL)
+    exposed = Z.exposure(fps, _coded_shapes(spark, root), land).select("permit_id", "zone_type_code")
     decided = (
         permits.where(F.col("decision").isNotNull())
         .groupBy("permit_id")
@@ -115,7 +120,7 @@ def decision_rate_by_zone(spark: SparkSession, root: str) -> DataFrame:
 def municipality_footprint_area(spark: SparkSession, root: str) -> DataFrame:
     """Per municipality: footprints, their summed area, and the area and parts of their union."""
     named = written(_named(spark, root), "permit-municipalities")
-    fps = _with_municipality(_footprints(spark, root), named)
+    fps = _with_municipality(_footprints(spark, root)[0], named)
     # The refs of a municipality's permits cover the same land as their footprints, and each counts once.
     links = explode_parcel_list(_t(spark, root, "permit_store"))
     listed = _with_municipality(links, named).select("municipality", "parcel_ref").distinct()

@@ -116,21 +116,29 @@ def coverage_by_code(zone_shapes: DataFrame, municipalities: DataFrame, cell: fl
     )
 
 
-def exposure(footprints: DataFrame, zone_shapes: DataFrame) -> DataFrame:
+def exposure(
+    footprints: DataFrame, zone_shapes: DataFrame, land: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """Per (permit, zone type code): area of the footprint inside the union of that code's shapes.
 
     Footprints are keyed by ``fp_key`` when they carry one (a row key, so permits stored without an
-    id are kept), else by permit_id.
+    id are kept), else by permit_id. ``land`` are their ``land_shapes``, which are then held against the zones in their
+    place: a footprint of scattered parcels would meet every zone in the wide box around them.
     """
     key = "fp_key" if "fp_key" in footprints.columns else "permit_id"
     # A code's land is united per grid cell first: its pieces are small and share no land, so their areas add up
     # and no footprint is held against a whole zone.
-    land = united_by_cell(zone_shapes, ["zone_type_code"]).withColumn("sk", F.monotonically_increasing_id())
-    land = written(land.select("sk", "zone_type_code", "land"), "zone-land")
-    codes = land.select(F.col("sk").alias("pk_b"), "zone_type_code")
+    cells = united_by_cell(zone_shapes, ["zone_type_code"]).withColumn("sk", F.monotonically_increasing_id())
+    cells = written(cells.select("sk", "zone_type_code", "land"), "zone-land")
+    codes = cells.select(F.col("sk").alias("pk_b"), "zone_type_code")
     fp_area = footprints.select(F.col(key).alias("pk_a"), "permit_id", F.col("area").alias("_fp_area"))
-    shared = SJ.overlay_rows(SJ.Side(footprints, key), SJ.Side(land, "sk", "land"))
-    per_code = shared.join(codes, "pk_b").groupBy("pk_a", "zone_type_code").agg(F.sum("area").alias("area"))
+    side = SJ.Side(land[1], "shape") if land else SJ.Side(footprints, key)
+    shared = SJ.overlay_rows(side, SJ.Side(cells, "sk", "land")).join(codes, "pk_b")
+    if land:
+        # Written, so that the rows of a parcel that very many footprints share can be split over tasks.
+        of_shape = written(shared.groupBy("pk_a", "zone_type_code").agg(F.sum("area").alias("area")).where("area > 0"), "shapes-in-zones")
+        shared = land[0].join(of_shape.withColumnRenamed("pk_a", "shape"), "shape").withColumnRenamed("fp_key", "pk_a")
+    per_code = shared.groupBy("pk_a", "zone_type_code").agg(F.sum("area").alias("area"))
     return per_code.join(fp_area, "pk_a").where(F.col("area") > LEAST_AREA).select(
         "permit_id", "zone_type_code", "area", (F.col("area") / F.col("_fp_area")).alias("share")
     )

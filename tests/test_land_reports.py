@@ -44,6 +44,13 @@ def test_zones_of_permits(spark, root):
     assert rows(zones.decision_rate_by_zone(spark, root)) == [("Z", 2, 1, 0.5)]
 
 
+def test_shared_parcels_are_held_against_zones_once(spark, root, monkeypatch):
+    held, plain = [], zones.Z.SJ.overlay_rows
+    monkeypatch.setattr(zones.Z.SJ, "overlay_rows", lambda a, b: held.append(a.df.count()) or plain(a, b))
+    assert zones.permit_zone_exposure(spark, root).count() == 4
+    assert held == [3]  # the parcels, not the five footprints
+
+
 def test_municipalities_of_permits(spark, root):
     outside = {r["permit_id"]: (r["inside_share"], r["outside"]) for r in zones.footprint_outside_municipality(spark, root).where("permit_id > 0").collect()}
     assert outside == {1: (1.0, False), 2: (1.0, False), 3: (0.5, True)}

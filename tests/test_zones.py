@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from parcelspark.functions import geometry as G
 from parcelspark.jobs import zones as jobs
+from parcelspark.operators import footprints as FPR
 from parcelspark.operators import zones as Z
 from parcelspark.schemas import MUNICIPALITY_SHAPES, PARCEL_ARCHIVE, PARCELS, PERMIT_LINKS, ZONE_CATALOG, ZONE_POLYGONS
+from parcelspark.session import written
 from tests.fixtures import square_archive, stored_permit, write_tables
 from tests.helpers import polygon_wkb, rect
 
@@ -122,6 +124,20 @@ def test_exposure_holds_footprints_against_small_pieces_of_zones(spark, monkeypa
     assert sides[0].df.select(F.max(G.extent(F.col(sides[0].geom)))).first()[0] <= Z.UNION_CELL
 
 
+def test_overlapping_parcels_of_a_footprint_count_once(spark):
+    """Permit 1 lists two parcels that share 50 square metres, permit 2 only the first of them."""
+    G.use(spark)
+    archive = [("R1", rect(990, 0, 1010, 10)), ("R2", rect(1005, 0, 1025, 10))]
+    archive = spark.createDataFrame(archive, "parcel_ref string, geom binary")
+    links = spark.createDataFrame([(1, "P1", "R1"), (1, "P1", "R2"), (2, "P2", "R1"), (2, "P2", "R9")], "permit_id long, permit_name string, parcel_ref string")
+    refs = FPR.ref_geometries(archive, links)
+    built = written(FPR.dissolve(FPR.attach_by_permit(links, archive, refs=refs), with_refs=True).withColumn("fp_key", F.col("permit_id") * 10), "footprints")
+    land = FPR.land_shapes(built, refs, Z.UNION_CELL)
+    town = spark.createDataFrame([(1, "U", "00001", rect(1000, 0, 2000, 500))], "sk long, zone_type_code string, insee_code string, geom binary")
+    exposed = {r["permit_id"]: (r["area"], r["share"]) for r in Z.exposure(built, town, land).collect()}
+    assert exposed == {1: pytest.approx((250.0, 250 / 350)), 2: pytest.approx((100.0, 0.5))}
+
+
 def test_land_that_many_permits_share_is_united_once_per_municipality(spark, tmp_path, monkeypatch):
     stored = [stored_permit(i, i, f"P{i}", "R1,R3") for i in range(30)]
     root = write_tables(spark, str(tmp_path), stored=stored, archive=square_archive())
