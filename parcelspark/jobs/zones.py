@@ -94,8 +94,10 @@ def permit_zone_exposure(spark: SparkSession, root: str) -> DataFrame:
 
 def footprint_outside_municipality(spark: SparkSession, root: str) -> DataFrame:
     """Footprints lying partly or wholly outside the municipality their permit names."""
-    fps = _with_municipality(_footprints(spark, root)[0], _named(spark, root))
-    return Z.inside_share(fps, Z.municipality_polygons(_t(spark, root, "municipality_shapes")))
+    fps, refs = _footprints(spark, root)
+    land = FPR.land_shapes(fps, refs, Z.UNION_CELL)
+    fps = _with_municipality(fps.select("fp_key", "permit_id", "permit_name", "area"), _named(spark, root))
+    return Z.inside_share(fps, Z.municipality_polygons(_t(spark, root, "municipality_shapes")), land)
 
 
 def decision_rate_by_zone(spark: SparkSession, root: str) -> DataFrame:

@@ -144,20 +144,21 @@ def exposure(
     )
 
 
-def inside_share(footprints: DataFrame, municipalities: DataFrame) -> DataFrame:
+def inside_share(footprints: DataFrame, municipalities: DataFrame, land: tuple[DataFrame, DataFrame]) -> DataFrame:
     """Share of each footprint inside the municipality its permit names; NULL without a polygon.
 
-    ``footprints`` carry the permit's ``municipality``. The footprint meets its own municipality's
-    polygon through an equi-join on the code. Rows of one municipality arrive together after the
-    join, so its polygon is decoded once per run of rows.
+    ``footprints`` carry ``fp_key`` and the permit's ``municipality``, and ``land`` are their ``land_shapes``. Each shape is
+    held once against every municipality that a permit with it names, so no footprint's geometry is shuffled.
     """
-    munis = municipalities.select(F.col("insee_code").alias("_code"), F.col("geom").alias("_mgeom"))
-    j = footprints.select("permit_id", "municipality", "area", "geom").join(
-        munis, F.rtrim(F.col("municipality")) == F.col("_code"), "left"
-    )
-    inside = G.pair(F.col("geom"), F.col("_mgeom"))
-    share = F.when(F.col("_code").isNotNull(), inside.getField("area") / F.col("area"))
-    return j.select("permit_id", "municipality", share.alias("inside_share")).select(
+    munis = written(municipalities.select(F.col("insee_code").alias("_code"), F.col("geom").alias("_mgeom")), "municipality-land")
+    members, shapes = land
+    named = footprints.select("fp_key", F.rtrim("municipality").alias("_code")).join(munis.select("_code"), "_code")
+    held = written(members.join(named, "fp_key"), "footprint-land")
+    met = held.select("shape", "_code").distinct().join(shapes, "shape").join(munis, "_code")
+    inside = met.select("shape", "_code", G.pair(F.col("geom"), F.col("_mgeom")).getField("area").alias("_in"))
+    per_footprint = held.join(written(inside, "shapes-inside"), ["shape", "_code"]).groupBy("fp_key").agg(F.sum("_in").alias("_in"))
+    share = F.col("_in") / F.col("area")
+    return footprints.join(per_footprint, "fp_key", "left").select("permit_id", "municipality", share.alias("inside_share")).select(
         "permit_id", "municipality", "inside_share",
         (F.col("inside_share").isNull() | (F.col("inside_share") < 0.999)).alias("outside"),
     )

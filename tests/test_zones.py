@@ -136,6 +136,8 @@ def test_overlapping_parcels_of_a_footprint_count_once(spark):
     town = spark.createDataFrame([(1, "U", "00001", rect(1000, 0, 2000, 500))], "sk long, zone_type_code string, insee_code string, geom binary")
     exposed = {r["permit_id"]: (r["area"], r["share"]) for r in Z.exposure(built, town, land).collect()}
     assert exposed == {1: pytest.approx((250.0, 250 / 350)), 2: pytest.approx((100.0, 0.5))}
+    inside = Z.inside_share(built.withColumn("municipality", F.lit("00001 ")), town, land)
+    assert {r["permit_id"]: r["inside_share"] for r in inside.collect()} == pytest.approx({1: 250 / 350, 2: 0.5})
 
 
 def test_land_that_many_permits_share_is_united_once_per_municipality(spark, tmp_path, monkeypatch):
